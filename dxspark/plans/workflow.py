@@ -259,3 +259,33 @@ def train_run_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     out = df.withColumn("rank", F.row_number().over(w).cast("int"))
     out.write.mode("errorifexists").parquet(f"{p.out_dir}/ranking")
     return spark.read.parquet(f"{p.out_dir}/ranking")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+def _prepared_sql(fit_on: str = "all") -> str:
+    from dxspark.plans.specimens import SPLIT_ROWS_SQL
+
+    scope = "" if fit_on == "all" else "WHERE s.split = 'train'"
+    stats = ", ".join(f"min(c.{f}) AS lo{i}, max(c.{f}) AS hi{i}" for i, f in enumerate(FEATURES))
+    scaled = ", ".join(
+        f"CASE WHEN st.hi{i} = st.lo{i} THEN 0.0 ELSE (c.{f} - st.lo{i}) / (st.hi{i} - st.lo{i}) END AS {f}"
+        for i, f in enumerate(FEATURES)
+    )
+    return SPLIT_ROWS_SQL + f"""
+, st AS (SELECT {stats} FROM c JOIN s USING (id) {scope})
+, prepared AS (SELECT c.id, c.label, s.split, {scaled} FROM c JOIN s USING (id), st)
+"""
+
+
+PREPARE_DATASET_SQL = _prepared_sql("all") + "SELECT * FROM prepared"
+
+READ_PREPARED_SQL = _prepared_sql("all") + (
+    f"SELECT id, label, [{', '.join(FEATURES)}]::DOUBLE[] AS features FROM prepared WHERE split = 'train'"
+)
+
+WRITE_SPLITS_SQL = _prepared_sql("all") + "SELECT split, count(*)::BIGINT AS rows FROM prepared GROUP BY split"
+
+FIT_MINMAX_TRAIN_ONLY_SQL = _prepared_sql("train") + (
+    f"SELECT id, label, split, [{', '.join(FEATURES)}]::DOUBLE[] AS features FROM prepared"
+)
