@@ -159,6 +159,17 @@ def best_threshold(sw: DataFrame, keys: Sequence[str] = ("model_id",), fallback:
     )
 
 
+def mark_best(sw: DataFrame, keys: Sequence[str] = ("model_id",), name: str = "best") -> DataFrame:
+    """Flag the row of highest objective above 0 per group, earliest position on ties.
+
+    A window over the sweep rows of each group (one row per threshold), so the
+    sweep is computed once and never joined to itself.
+    """
+    rank = F.when(F.col("objective") > 0, F.struct(F.col("objective"), -F.col("position")))
+    top = F.max(rank).over(Window.partitionBy(*keys))
+    return sw.withColumn(name, F.coalesce(rank == top, F.lit(False)))
+
+
 def label_outcomes(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     from dxspark.functions.labels import class_name
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dxspark.functions.features import all_numbers, is_number, minmax
@@ -114,15 +114,16 @@ def tune_threshold(
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     ok = spark.read.parquet(f"{out_dir}/scored").where(F.col("score").isNotNull())
     sw = ev.sweep(ok, ths + [ev.FALLBACK_THRESHOLD])
-    best = ev.best_threshold(sw.where(F.col("position") < len(ths)))
-    j = sw.join(best.select("model_id", F.col("position").alias("_win")), "model_id")
     listed = F.col("position") < len(ths)
-    fallback_row = (~listed) & F.col("_win").isNull()
-    out = j.where(listed | fallback_row).select(
+    rank = F.when(listed & (F.col("objective") > 0), F.struct(F.col("objective"), -F.col("position")))
+    top = F.max(rank).over(Window.partitionBy("model_id"))
+    marked = sw.withColumn("_top", top).withColumn(
+        "chosen", F.when(listed, F.coalesce(rank == F.col("_top"), F.lit(False))).otherwise(F.col("_top").isNull())
+    )
+    out = marked.where(listed | F.col("_top").isNull()).select(
         F.col("model_id").cast("int"),
         F.when(listed, F.col("position")).cast("int").alias("position"),
-        "threshold", "tp", "fp", "fn", "tn", "sensitivity", "specificity", "precision", "npv", "objective",
-        (F.coalesce(F.col("position") == F.col("_win"), F.lit(False)) | fallback_row).alias("chosen"),
+        "threshold", "tp", "fp", "fn", "tn", "sensitivity", "specificity", "precision", "npv", "objective", "chosen",
     )
     out.write.mode("errorifexists").parquet(f"{out_dir}/sweep")
     out = spark.read.parquet(f"{out_dir}/sweep")

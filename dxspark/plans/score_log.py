@@ -97,14 +97,11 @@ def best_threshold(spark: SparkSession, data_dir: str, thresholds=None) -> DataF
 
 def fine_threshold_sweep(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
     """Per model, the sweep over k / 100 for k = 1 .. 99 with the best row marked."""
-    sw = ev.sweep(_scored(spark, data_dir), ev.fine_grid(steps))
-    best = ev.best_threshold(sw).where(F.col("position").isNotNull()).select("model_id", F.col("position").alias("_best"))
-    out = sw.join(best, "model_id", "left")
-    return out.select(
+    sw = ev.mark_best(ev.sweep(_scored(spark, data_dir), ev.fine_grid(steps)))
+    return sw.select(
         "model_id",
         (F.col("position") + 1).cast("int").alias("k"),
-        "threshold", "tp", "fp", "fn", "tn", "sensitivity", "specificity", "objective",
-        F.coalesce(F.col("position") == F.col("_best"), F.lit(False)).alias("best"),
+        "threshold", "tp", "fp", "fn", "tn", "sensitivity", "specificity", "objective", "best",
     )
 
 

@@ -109,7 +109,7 @@ def train_epoch(spark: SparkSession, data_dir: str, model_id: int = 1, epoch: in
     """
     from dxspark.operators import records, scaling
     from dxspark.operators.split import stratified_split
-    from dxspark.operators.training import _evaluate
+    from dxspark.operators.training import evaluate
 
     out = run_folder(spark, "train_epoch")
     net, scaler = load_bundles(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers"), [model_id])[model_id]
@@ -122,7 +122,7 @@ def train_epoch(spark: SparkSession, data_dir: str, model_id: int = 1, epoch: in
     )
     try:
         new, losses = run_epoch(data, {0: net}, {0: FitConfig()}, epoch)
-        figures = _evaluate(data, new, FitConfig().eps)[0]
+        figures = evaluate(data, new, {0: FitConfig()})[0]
     finally:
         data.release()
     rows = [(*r, losses[0], figures["train_acc"]) for r in new[0].rows()]
