@@ -51,9 +51,7 @@ def prepare_labelled(
         f"{out_dir}/clean"
     )
     c = spark.read.parquet(f"{out_dir}/clean")
-    split = stratified_split(c, test_size, seed)
-    split.write.mode("errorifexists").parquet(f"{out_dir}/split")
-    s = spark.read.parquet(f"{out_dir}/split")
+    s = stratified_split(c, test_size, seed)
     if fit_on == "all":
         scaler = scaling.fit(s, features)
     elif fit_on == "train":

@@ -48,27 +48,64 @@ def order_hash(key: Column, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
 
 
-def _cut(df: DataFrame, label_col: str, cls, need: int) -> tuple[str, object]:
-    """(hash, key) of the ``need``-th row of class ``cls`` in hash order (1-based)."""
-    prefix = ""
-    cond = F.col(label_col) == F.lit(cls)
-    while True:
-        depth = len(prefix) + _DIGITS
-        sub = F.substring("_h", 1, depth)
-        scope = df.where(cond & F.startswith(F.col("_h"), F.lit(prefix))) if prefix else df.where(cond)
-        counts = sorted((r[0], r[1]) for r in scope.groupBy(sub.alias("b")).count().collect())
-        seen = 0
-        for bucket, cnt in counts:
-            if seen + cnt >= need:
-                break
-            seen += cnt
-        need -= seen
-        prefix = bucket
-        if cnt <= _SMALL or depth >= 32:
-            rows = scope.where(F.startswith(F.col("_h"), F.lit(prefix))).select("_h", "_k").collect()
-            rows.sort(key=lambda r: (r[0], r[1]))
-            h, k = rows[need - 1]
-            return h, k
+def _walk(counts: list[tuple[str, int]], need: int) -> tuple[str, int, int]:
+    """Bucket holding the ``need``-th row, rows still needed inside it, and its size."""
+    seen = 0
+    for bucket, cnt in counts:
+        if seen + cnt >= need:
+            return bucket, need - seen, cnt
+        seen += cnt
+    raise ValueError("fewer rows than needed")
+
+
+def _cuts(df: DataFrame, label_col: str, needs: dict, counts: dict) -> dict:
+    """(hash, key) of the ``need``-th row in hash order for every class.
+
+    ``counts`` holds, per class, the row counts of the first hash-prefix
+    buckets.  Small boundary buckets of all classes are resolved by one
+    collect of their rows; a boundary bucket with more than a few thousand
+    rows is refined by counting the next hash digits inside it.
+    """
+    found: dict = {}
+    open_ = {c: ("", need) for c, need in needs.items()}
+    while open_:
+        small, refine = {}, {}
+        for c, (prefix, need) in open_.items():
+            bucket, left, cnt = _walk(sorted(counts[c]), need)
+            if cnt <= _SMALL or len(bucket) >= 32:
+                small[c] = (bucket, left)
+            else:
+                refine[c] = (bucket, left)
+        if small:
+            cond = _any([(F.col(label_col) == F.lit(c)) & F.startswith(F.col("_h"), F.lit(b)) for c, (b, _) in small.items()])
+            rows: dict = {}
+            for r in df.where(cond).select(label_col, "_h", "_k").collect():
+                rows.setdefault(r[0], []).append((r[1], r[2]))
+            for c, (_, left) in small.items():
+                found[c] = sorted(rows[c])[left - 1]
+        open_ = refine
+        if open_:
+            depths = {c: len(b) + _DIGITS for c, (b, _) in open_.items()}
+            cond = _any([(F.col(label_col) == F.lit(c)) & F.startswith(F.col("_h"), F.lit(b)) for c, (b, _) in open_.items()])
+            counts = {}
+            for r in df.where(cond).groupBy(label_col, _prefix(depths, label_col).alias("b")).count().collect():
+                counts.setdefault(r[0], []).append((r["b"], r["count"]))
+    return found
+
+
+def _any(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def _prefix(depths: dict, label_col: str) -> Column:
+    expr = None
+    for c, d in depths.items():
+        branch = F.substring(F.col("_h"), 1, d)
+        expr = F.when(F.col(label_col) == F.lit(c), branch) if expr is None else expr.when(F.col(label_col) == F.lit(c), branch)
+    return expr
 
 
 def stratified_split(
@@ -82,13 +119,20 @@ def stratified_split(
     """Add ``split`` ('train' / 'valid') with exact per-class quotas.
 
     ``df`` must hold one row per key with a non-null label; persist it first
-    if it is expensive, since the cut search scans it a few times.
+    if it is expensive, since the cut search scans it two or three times.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    if any(c is None for c in counts):
+    hashed = df.withColumn("_h", order_hash(F.col(key), seed)).withColumn("_k", F.col(key))
+    first = hashed.groupBy(label, F.substring("_h", 1, _DIGITS).alias("b")).count().collect()
+    if any(r[0] is None for r in first):
         raise ValueError("stratified_split needs a label on every row")
+    counts: dict = {}
+    buckets: dict = {}
+    for r in first:
+        counts[r[0]] = counts.get(r[0], 0) + r["count"]
+        buckets.setdefault(r[0], []).append((r["b"], r["count"]))
     quotas = train_quotas(counts, test_size)
-    hashed = df.withColumn("_h", order_hash(F.col(key), seed)).withColumn("_k", F.col(key))
+    needs = {c: q for c, q in quotas.items() if 0 < q < counts[c]}
+    cuts = _cuts(hashed, label, needs, buckets) if needs else {}
     expr = None
     for cls, q in quotas.items():
         if q <= 0:
@@ -96,7 +140,7 @@ def stratified_split(
         elif q >= counts[cls]:
             is_train = F.lit(True)
         else:
-            h, k = _cut(hashed, label, cls, q)
+            h, k = cuts[cls]
             is_train = (F.col("_h") < F.lit(h)) | ((F.col("_h") == F.lit(h)) & (F.col("_k") <= F.lit(k)))
         branch = F.when(F.col(label) == F.lit(cls), F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(VALID)))
         expr = branch if expr is None else F.coalesce(expr, branch)

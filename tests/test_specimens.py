@@ -29,3 +29,29 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_split_quotas_hand_worked():
+    from dxspark.operators.split import train_quotas
+
+    assert train_quotas({0: 357, 1: 212}) == {0: 285, 1: 170}
+    assert train_quotas({0: 10, 1: 5}) == {0: 8, 1: 4}
+    assert train_quotas({0: 3, 1: 3}) == {0: 2, 1: 2}
+
+
+def test_split_refines_large_buckets(spark):
+    import dxspark.operators.split as sp
+
+    rows = [(i, i % 3 == 0) for i in range(3000)]
+    df = spark.createDataFrame([(i, int(m)) for i, m in rows], "id long, label int")
+    small, digits = sp._SMALL, sp._DIGITS
+    try:
+        sp._SMALL, sp._DIGITS = 20, 1
+        refined = {r["id"]: r["split"] for r in sp.stratified_split(df).collect()}
+    finally:
+        sp._SMALL, sp._DIGITS = small, digits
+    plain = {r["id"]: r["split"] for r in sp.stratified_split(df).collect()}
+    assert refined == plain
+    quota = sp.train_quotas({0: 2000, 1: 1000})
+    assert sum(1 for i, s in plain.items() if s == "train" and i % 3 == 0) == quota[1]
+    assert sum(1 for i, s in plain.items() if s == "train" and i % 3 != 0) == quota[0]
