@@ -37,6 +37,7 @@ def prepare_labelled(
     test_size: float = 0.2,
     seed: int = 42,
     fit_on: str = "all",
+    materialize: bool = True,
 ) -> Prepared:
     """Split one-row-per-key labelled rows, scale them and write the prepared table.
 
@@ -47,10 +48,10 @@ def prepare_labelled(
     """
     spark = clean.sparkSession
     features = list(features)
-    clean.select("id", F.col("label").cast("int").alias("label"), *features).write.mode("errorifexists").parquet(
-        f"{out_dir}/clean"
-    )
-    c = spark.read.parquet(f"{out_dir}/clean")
+    c = clean.select("id", F.col("label").cast("int").alias("label"), *features)
+    if materialize:
+        c.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+        c = spark.read.parquet(f"{out_dir}/clean")
     s = stratified_split(c, test_size, seed)
     if fit_on == "all":
         scaler = scaling.fit(s, features)
@@ -75,20 +76,19 @@ def prepare_records(
 ) -> Prepared:
     """Raw labelled records to a prepared table.
 
-    Rejected rows go to ``quarantine`` with their reason, counts per reason
-    (unmapped labels included) to ``report``; the clean rows are prepared as
-    in :func:`prepare_labelled`.
+    Every row is written to ``routed`` with its reason, partitioned by
+    destination (clean or quarantine); counts per reason (unmapped labels
+    included) go to ``report``; the clean partition is prepared as in
+    :func:`prepare_labelled`.
     """
     spark = raw.sparkSession
     features = list(features) if features is not None else feature_names()
-    routed = records.quarantine(raw, features)
-    routed.write.mode("errorifexists").parquet(f"{out_dir}/routed")
+    records.write_routed(raw, f"{out_dir}/routed", features)
     r = spark.read.parquet(f"{out_dir}/routed")
-    r.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     r.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").parquet(
         f"{out_dir}/report"
     )
     from dxspark.functions.labels import encode_label
 
-    clean = r.where(F.col("reason").isNull()).select("id", encode_label("diagnosis").alias("label"), *features)
-    return prepare_labelled(clean, out_dir, features, test_size, seed, fit_on)
+    clean = r.where(F.col("route") == "clean").select("id", encode_label("diagnosis").alias("label"), *features)
+    return prepare_labelled(clean, out_dir, features, test_size, seed, fit_on, materialize=False)

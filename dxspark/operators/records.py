@@ -92,3 +92,11 @@ def quarantine(raw: DataFrame, features: Sequence[str] | None = None, diagnosis:
         .when(F.col("_tag") != F.col("_first"), F.lit("duplicate"))
     )
     return j.select(*cols, reason.alias("reason"))
+
+
+def write_routed(raw: DataFrame, path: str, features: Sequence[str] | None = None) -> None:
+    """Write every raw row with its reason in one job, partitioned by destination:
+    ``route=clean`` holds the clean table and ``route=quarantine`` the rejected rows."""
+    routed = quarantine(raw, features)
+    route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    routed.withColumn("route", route).write.mode("errorifexists").partitionBy("route").parquet(path)

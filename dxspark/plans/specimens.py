@@ -90,16 +90,17 @@ def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every raw row to the clean table or to quarantine with one reason.
 
-    Writes ``routed``, ``clean``, ``quarantine`` and ``reason_counts`` tables
-    under ``out_dir`` (a new run folder by default) and returns the routing.
+    Writes the routed rows partitioned by destination (``route=clean`` is the
+    clean table, ``route=quarantine`` the rejected rows with their reason) and
+    ``reason_counts`` under ``out_dir`` (a new run folder by default), and
+    returns the routing.
     """
     out_dir = out_dir or run_folder(spark, "quarantine")
-    routed = records.quarantine(_specimens(spark, data_dir))
-    routed.write.mode("errorifexists").parquet(f"{out_dir}/routed")
+    records.write_routed(_specimens(spark, data_dir), f"{out_dir}/routed", FEATURES)
     r = spark.read.parquet(f"{out_dir}/routed")
-    r.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    r.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    r.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
+    r.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_dir}/reason_counts"
+    )
     return r.select("id", "diagnosis", "reason")
 
 
