@@ -99,32 +99,32 @@ def current_records(spark: SparkSession, changes: str) -> DataFrame:
     return g.select("id", "r.site", "r.measured_at", "r.received_at", "r.deliveries")
 
 
-DELTA_SCHEMA = "window_start timestamp, d_records long, d_scored long, d_positives long"
+DELTA_SCHEMA = "window long, d_records long, d_scored long, d_positives long"
 STATE_SCHEMA = "received long, window long, scored long, positive long"
 
 
 def _earliest_delta(key, frames, state):
     """Per id: when a delivery earlier than the kept one arrives, move its contribution."""
-    rows = pd.concat(list(frames))
-    i = rows["received"].to_numpy().argmin()
-    r = rows.iloc[i]
-    new = (int(r["received"]), int(r["window"]), int(r["scored"]), int(r["positive"]))
-    out = []
+    best = None
+    for pdf in frames:
+        rec = pdf["received"].to_numpy()
+        if len(rec) == 0:
+            continue
+        i = int(rec.argmin())
+        if best is None or rec[i] < best[0]:
+            best = (int(rec[i]), int(pdf["window"].iat[i]), int(pdf["scored"].iat[i]), int(pdf["positive"].iat[i]))
+    if best is None:
+        return
     if state.exists:
         old = state.get
-        if old[0] <= new[0]:
+        if old[0] <= best[0]:
             return
-        out.append((old[1], -1, -old[2], -old[3]))
-    out.append((new[1], 1, new[2], new[3]))
-    state.update(new)
-    yield pd.DataFrame(
-        {
-            "window_start": pd.to_datetime([o[0] for o in out], unit="us", utc=True),
-            "d_records": [o[1] for o in out],
-            "d_scored": [o[2] for o in out],
-            "d_positives": [o[3] for o in out],
-        }
-    )
+        out = {"window": [old[1], best[1]], "d_records": [-1, 1], "d_scored": [-old[2], best[2]],
+               "d_positives": [-old[3], best[3]]}
+    else:
+        out = {"window": [best[1]], "d_records": [1], "d_scored": [best[2]], "d_positives": [best[3]]}
+    state.update(best)
+    yield pd.DataFrame(out)
 
 
 def hourly_stream(
@@ -153,7 +153,7 @@ def hourly_stream(
     deltas = keyed.groupBy("id").applyInPandasWithState(
         _earliest_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    agg = deltas.groupBy("window_start").agg(
+    agg = deltas.groupBy(F.timestamp_micros("window").alias("window_start")).agg(
         F.sum("d_records").alias("records"), F.sum("d_scored").alias("scored"), F.sum("d_positives").alias("positives")
     )
 
