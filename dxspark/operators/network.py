@@ -152,6 +152,10 @@ def layer_shapes(models: DataFrame) -> DataFrame:
     )
 
 
+class ModelTooLarge(ValueError):
+    """The models hold more parameters than are shipped to tasks."""
+
+
 def collect_models(
     models: DataFrame, model_ids: Sequence[int] | None = None, max_params: int = MAX_SHIPPED_PARAMS
 ) -> dict[int, Network]:
@@ -164,7 +168,7 @@ def collect_models(
         raise ValueError(f"models {sorted(bad)} do not chain into a two-class output")
     total = shapes.agg(F.sum("params")).first()[0] or 0
     if total > max_params:
-        raise ValueError(
+        raise ModelTooLarge(
             f"models hold {total} parameters, above the {max_params} shipped to tasks; "
             "score them with forward_by_join"
         )
@@ -208,26 +212,34 @@ def forward_by_join(x_long: DataFrame, models: DataFrame) -> DataFrame:
 
     ``x_long`` holds ``(rid, model_id, k, a)``: the scaled input ``k`` of row
     ``rid`` for a model.  Each layer joins activations to the weight entries
-    on (model_id, k) and sums per (rid, unit).  Returns ``(rid, model_id, p0, p1)``.
+    on (model_id, k) and sums per (rid, unit); a model leaves the loop at its
+    own last layer through a softmax.  Returns ``(rid, model_id, p0, p1)``.
     """
     entries = models.select("model_id", "layer", "unit", "bias", F.posexplode("weights").alias("k", "w"))
-    layers = [r[0] for r in models.select("layer").distinct().orderBy("layer").collect()]
+    last = {r[0]: r[1] for r in models.groupBy("model_id").agg(F.max("layer")).collect()}
+    depth = max(last.values()) + 1
     a = x_long
-    for i, layer in enumerate(layers):
-        we = entries.where(F.col("layer") == layer)
+    outputs = None
+    for layer in range(depth):
         z = (
-            a.join(we, ["model_id", "k"])
+            a.join(entries.where(F.col("layer") == layer), ["model_id", "k"])
             .groupBy("rid", "model_id", "unit")
             .agg((F.first("bias") + F.sum(F.col("a") * F.col("w"))).alias("z"))
         )
-        if i < len(layers) - 1:
-            a = z.select("rid", "model_id", F.col("unit").alias("k"), F.greatest(F.col("z"), F.lit(0.0)).alias("a"))
-        else:
-            g = z.groupBy("rid", "model_id").agg(
+        ending = [m for m, l in last.items() if l == layer]
+        if ending:
+            g = z.where(F.col("model_id").isin(ending)).groupBy("rid", "model_id").agg(
                 F.max(F.when(F.col("unit") == 0, F.col("z"))).alias("z0"),
                 F.max(F.when(F.col("unit") == 1, F.col("z"))).alias("z1"),
             )
             top = F.greatest("z0", "z1")
             e0, e1 = F.exp(F.col("z0") - top), F.exp(F.col("z1") - top)
-            return g.select("rid", "model_id", (e0 / (e0 + e1)).alias("p0"), (e1 / (e0 + e1)).alias("p1"))
-    raise ValueError("model has no layers")
+            out = g.select("rid", "model_id", (e0 / (e0 + e1)).alias("p0"), (e1 / (e0 + e1)).alias("p1"))
+            outputs = out if outputs is None else outputs.unionByName(out)
+        going = [m for m, l in last.items() if l > layer]
+        a = z.where(F.col("model_id").isin(going)).select(
+            "rid", "model_id", F.col("unit").alias("k"), F.greatest(F.col("z"), F.lit(0.0)).alias("a")
+        )
+    if outputs is None:
+        raise ValueError("models have no layers")
+    return outputs

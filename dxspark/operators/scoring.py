@@ -128,9 +128,11 @@ def scalers_of(scalers: DataFrame, model_ids: Sequence[int] | None = None) -> di
     return out
 
 
-def load_bundles(models: DataFrame, scalers: DataFrame, model_ids: Sequence[int] | None = None):
-    """Validated networks paired with their scalers, keyed by model id."""
-    nets = collect_models(models, model_ids)
+def load_bundles(
+    models: DataFrame, scalers: DataFrame, model_ids: Sequence[int] | None = None, max_params: int | None = None
+):
+    """Validated, size-checked networks paired with their scalers, keyed by model id."""
+    nets = collect_models(models, model_ids) if max_params is None else collect_models(models, model_ids, max_params)
     sc = scalers_of(scalers, list(nets))
     missing = [m for m in nets if m not in sc]
     if missing:
@@ -139,3 +141,34 @@ def load_bundles(models: DataFrame, scalers: DataFrame, model_ids: Sequence[int]
         if len(sc[m].features) != net.sizes[0]:
             raise ValueError(f"model {m} takes {net.sizes[0]} inputs but its scaler has {len(sc[m].features)}")
     return {m: (nets[m], sc[m]) for m in nets}
+
+
+def probabilities_by_join(
+    df: DataFrame,
+    models: DataFrame,
+    scalers: DataFrame,
+    keep: Sequence[str] = ("id",),
+    features: Sequence[str] | None = None,
+) -> DataFrame:
+    """The same output as :func:`probabilities_long`, computed as joins and aggregates.
+
+    For models too large to ship to tasks.  Equal feature vectors get equal
+    probabilities, so each distinct scorable vector is pushed once through
+    :func:`forward_by_join` and joined back on the vector; unscorable rows
+    keep null probabilities.
+    """
+    from dxspark.functions.features import minmax
+    from dxspark.operators.network import forward_by_join
+
+    features = list(features) if features is not None else feature_names()
+    model_ids = sorted(r[0] for r in models.select("model_id").distinct().collect())
+    vec = F.struct(*[F.col(f).cast("double").alias(f) for f in features])
+    base = df.select(*keep, vec.alias("rid"), all_numbers(features).alias("_ok"))
+    distinct = base.where("_ok").select("rid").distinct()
+    cells = distinct.select("rid", F.posexplode(F.array(*[F.col(f"rid.{f}") for f in features])).alias("k", "v"))
+    sc = scalers.select("model_id", F.col("pos").alias("k"), F.col("min").alias("lo"), F.col("max").alias("hi"))
+    x_long = cells.join(sc, "k").select("rid", "model_id", "k", minmax(F.col("v"), F.col("lo"), F.col("hi")).alias("a"))
+    probs = forward_by_join(x_long, models)
+    rows = base.select(*keep, "rid", "_ok", F.explode(F.array(*[F.lit(int(m)) for m in model_ids])).alias("model_id"))
+    j = rows.join(probs, ["rid", "model_id"], "left")
+    return j.select(*keep, "model_id", F.when(F.col("_ok"), F.col("p0")).alias("p0"), F.when(F.col("_ok"), F.col("p1")).alias("p1"))

@@ -14,8 +14,15 @@ from dxspark.functions.metrics import clipped_nll, predict_at
 from dxspark.operators import evaluation as ev
 from dxspark.operators import records
 from dxspark.operators.arrivals import earliest_deliveries
-from dxspark.operators.network import Network, batch_gradients, he_init, layer_shapes
-from dxspark.operators.scoring import load_bundles, probabilities_long, scale_matrix, scalers_of, score
+from dxspark.operators.network import ModelTooLarge, Network, batch_gradients, he_init, layer_shapes
+from dxspark.operators.scoring import (
+    load_bundles,
+    probabilities_by_join,
+    probabilities_long,
+    scale_matrix,
+    scalers_of,
+    score,
+)
 from dxspark.schema import CLASS_WEIGHT, DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, EPS, N_FEATURES, feature_names
 from dxspark.session import run_folder
 from dxspark.sources.bundle import load_bundle, save_bundle
@@ -34,10 +41,19 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_shapes(read_table(spark, data_dir, "models"))
 
 
-def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both class probabilities of every saved model for every raw record."""
-    bundles = _bundles(spark, data_dir)
-    return probabilities_long(read_table(spark, data_dir, "specimens"), bundles, keep=["id"])
+def predict_proba(spark: SparkSession, data_dir: str, max_params: int | None = None) -> DataFrame:
+    """Both class probabilities of every saved model for every raw record.
+
+    Models within the shipped-size limit are applied in Arrow batches; larger
+    ones go through the exact join-based forward pass.
+    """
+    specimens = read_table(spark, data_dir, "specimens")
+    models, scalers = read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers")
+    try:
+        bundles = load_bundles(models, scalers, max_params=max_params)
+    except ModelTooLarge:
+        return probabilities_by_join(specimens, models, scalers, keep=["id"])
+    return probabilities_long(specimens, bundles, keep=["id"])
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:

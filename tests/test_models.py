@@ -195,3 +195,17 @@ def test_init_weights_has_he_variance(spark, sf001):
     w = np.concatenate([r["weights"] for r in first])
     assert abs(w.var() - 2 / 30) < 0.02
     assert all(r["bias"] == 0.0 for r in rows)
+
+
+def test_join_forward_pass_equals_batched(spark, sf0001):
+    key = lambda r: (r[0], r[1], -1.0 if r[3] is None else round(r[3], 9))
+    fast = sorted((tuple(r) for r in q.predict_proba(spark, sf0001).collect()), key=key)
+    slow = sorted((tuple(r) for r in q.predict_proba(spark, sf0001, max_params=10).collect()), key=key)
+    assert len(fast) == len(slow)
+    for f, g in zip(fast, slow):
+        assert f[:2] == g[:2]
+        if f[3] is None:
+            assert g[3] is None
+        else:
+            assert math.isclose(f[3], g[3], rel_tol=1e-9, abs_tol=1e-12)
+            assert math.isclose(f[2], g[2], rel_tol=1e-9, abs_tol=1e-12)
