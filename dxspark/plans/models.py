@@ -429,3 +429,137 @@ SELECT month, pos::INT AS pos, count(x)::BIGINT AS n, avg(x) AS mean_scaled,
   (count(*) FILTER (WHERE x < 0 OR x > 1) / count(x))::DOUBLE AS out_share
 FROM cells GROUP BY month, pos HAVING count(x) > 0
 """
+
+
+def _forward_sql(rows: str, models_where: str = "TRUE", max_depth: int = 6) -> str:
+    """CTEs computing (rid, model_id, p0, p1) for scorable rows of ``rows`` (rid, features ...).
+
+    Each layer is a join of activations with unnested weight entries and a sum
+    per (row, unit); a model leaves through a softmax at its own last layer.
+    """
+    feats = ", ".join(_F)
+    numbers = " AND ".join(f"({f} IS NOT NULL AND NOT isnan({f}))" for f in _F)
+    parts = [
+        f"r AS MATERIALIZED ({rows})",
+        f"m AS (SELECT model_id, max(layer) AS last_layer FROM models WHERE {models_where} GROUP BY model_id)",
+        "w AS (SELECT model_id, layer, unit, bias, unnest(range(len(weights))) AS k, unnest(weights) AS wt FROM models)",
+        f"v AS (SELECT rid, unnest(range({N_FEATURES})) AS k, unnest([{feats}]) AS x FROM r WHERE {numbers})",
+        "a0 AS (SELECT v.rid, m.model_id, v.k, CASE WHEN s.max = s.min THEN 0.0 ELSE (v.x - s.min) / (s.max - s.min) END AS a "
+        "FROM v JOIN scalers s ON s.pos = v.k JOIN m ON m.model_id = s.model_id)",
+    ]
+    for layer in range(max_depth):
+        parts.append(
+            f"z{layer} AS (SELECT a.rid, a.model_id, w.unit, any_value(w.bias) + sum(a.a * w.wt) AS z "
+            f"FROM a{layer} a JOIN w ON w.model_id = a.model_id AND w.layer = {layer} AND w.k = a.k "
+            f"GROUP BY a.rid, a.model_id, w.unit)"
+        )
+        parts.append(
+            f"a{layer + 1} AS (SELECT z.rid, z.model_id, z.unit AS k, greatest(z.z, 0.0) AS a FROM z{layer} z "
+            f"JOIN m ON m.model_id = z.model_id WHERE m.last_layer > {layer})"
+        )
+    outs = " UNION ALL ".join(
+        f"SELECT z.* FROM z{layer} z JOIN m ON m.model_id = z.model_id WHERE m.last_layer = {layer}" for layer in range(max_depth)
+    )
+    parts.append(f"zo AS ({outs})")
+    parts.append(
+        "zz AS (SELECT rid, model_id, max(z) FILTER (WHERE unit = 0) AS z0, max(z) FILTER (WHERE unit = 1) AS z1 "
+        "FROM zo GROUP BY rid, model_id)"
+    )
+    parts.append(
+        "p AS (SELECT rid, model_id, exp(z0 - greatest(z0, z1)) / (exp(z0 - greatest(z0, z1)) + exp(z1 - greatest(z0, z1))) AS p0, "
+        "exp(z1 - greatest(z0, z1)) / (exp(z0 - greatest(z0, z1)) + exp(z1 - greatest(z0, z1))) AS p1 FROM zz)"
+    )
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+_ALL_SPEC = "row_number() OVER () AS rid, *"
+
+PREDICT_PROBA_SQL = _forward_sql(f"SELECT {_ALL_SPEC} FROM specimens") + """
+SELECT r.id, m.model_id::INT AS model_id, p.p0, p.p1
+FROM r CROSS JOIN m LEFT JOIN p ON p.rid = r.rid AND p.model_id = m.model_id
+"""
+
+PREDICT_CLASS_SQL = _forward_sql(f"SELECT {_ALL_SPEC} FROM specimens") + """
+SELECT r.id, m.model_id::INT AS model_id, CASE WHEN p.p1 IS NULL THEN NULL WHEN p.p1 > p.p0 THEN 1 ELSE 0 END::INT AS predicted_class
+FROM r CROSS JOIN m LEFT JOIN p ON p.rid = r.rid AND p.model_id = m.model_id
+"""
+
+
+def _clean_rows_sql() -> str:
+    from dxspark.plans.specimens import CLEAN_ROWS_SQL
+
+    return f"SELECT row_number() OVER () AS rid, * FROM ({CLEAN_ROWS_SQL})"
+
+
+VALIDATE_MODEL_SQL = _forward_sql(_clean_rows_sql()) + """
+SELECT p.model_id::INT AS model_id, count(*)::BIGINT AS rows,
+  avg(-ln(least(greatest(CASE WHEN r.label = 1 THEN p.p1 ELSE p.p0 END, 1e-15::DOUBLE), 1 - 1e-15::DOUBLE))) AS val_loss,
+  avg(CASE WHEN (CASE WHEN p.p1 > p.p0 THEN 1 ELSE 0 END) = r.label THEN 1.0 ELSE 0.0 END)::DOUBLE AS val_acc
+FROM p JOIN r USING (rid) GROUP BY p.model_id
+"""
+
+_LABELLED_DISTINCT = (
+    "SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT * FROM specimens "
+    "WHERE diagnosis = 'B' OR diagnosis = 'M')"
+)
+
+EVALUATE_MODEL_SQL = _forward_sql(_LABELLED_DISTINCT, "model_id = 1") + """
+, s AS (
+  SELECT r.rid, CASE WHEN r.diagnosis = 'M' THEN 1 ELSE 0 END AS label, p.p1 AS score,
+    CASE WHEN p.p1 > 0.4::DOUBLE THEN 1 ELSE 0 END AS pred
+  FROM r LEFT JOIN p ON p.rid = r.rid
+), c AS (
+  SELECT count(*) FILTER (WHERE score IS NOT NULL) AS n, count(*) FILTER (WHERE score IS NULL) AS skipped,
+    count(*) FILTER (WHERE score IS NOT NULL AND pred = 1 AND label = 1) AS tp,
+    count(*) FILTER (WHERE score IS NOT NULL AND pred = 1 AND label = 0) AS fp,
+    count(*) FILTER (WHERE score IS NOT NULL AND pred = 0 AND label = 1) AS fn,
+    count(*) FILTER (WHERE score IS NOT NULL AND pred = 0 AND label = 0) AS tn,
+    avg(-ln(least(greatest(CASE WHEN label = 1 THEN score ELSE 1 - score END, 1e-15::DOUBLE), 1 - 1e-15::DOUBLE)))
+      FILTER (WHERE score IS NOT NULL) AS loss
+  FROM s
+)
+SELECT 1 AS model_id, 0.4::DOUBLE AS threshold, n::BIGINT AS n, skipped::BIGINT AS skipped, tp::BIGINT AS tp,
+  fp::BIGINT AS fp, fn::BIGINT AS fn, tn::BIGINT AS tn, coalesce((tp + tn) / nullif(n, 0), 0.0)::DOUBLE AS accuracy, loss,
+  coalesce(tp / nullif(tp + fn, 0), 0.0)::DOUBLE AS sensitivity, coalesce(tn / nullif(tn + fp, 0), 0.0)::DOUBLE AS specificity,
+  coalesce(tp / nullif(tp + fp, 0), 0.0)::DOUBLE AS precision, coalesce(tn / nullif(tn + fn, 0), 0.0)::DOUBLE AS npv,
+  coalesce(tp / nullif(tp + fn, 0), 0.0) < 0.8 AS low_sensitivity, fn > 5 AS too_many_fn
+FROM c
+"""
+
+_EARLIEST_ROWS = (
+    "SELECT row_number() OVER () AS rid, * FROM (SELECT * FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY id ORDER BY received_at) AS rn_ FROM arrivals) WHERE rn_ = 1)"
+)
+
+SCORE_BATCH_SQL = _forward_sql(_EARLIEST_ROWS, "model_id = 1") + """
+SELECT r.id, r.received_at, p.p1 AS score, CASE WHEN p.p1 IS NULL THEN NULL WHEN p.p1 > 0.4::DOUBLE THEN 1 ELSE 0 END::INT AS prediction
+FROM r LEFT JOIN p ON p.rid = r.rid
+"""
+
+POSITIVE_RATE_BY_SITE_SQL = _forward_sql(_EARLIEST_ROWS, "model_id = 1") + """
+SELECT r.site, count(*)::BIGINT AS records, count(p.p1)::BIGINT AS scored,
+  count(*) FILTER (WHERE p.p1 > 0.4::DOUBLE)::BIGINT AS positives,
+  (count(*) FILTER (WHERE p.p1 > 0.4::DOUBLE) / nullif(count(p.p1), 0))::DOUBLE AS positive_rate
+FROM r LEFT JOIN p ON p.rid = r.rid GROUP BY r.site
+"""
+
+TUNE_THRESHOLD_SQL = _forward_sql(_LABELLED_DISTINCT, "model_id = 1") + """
+, s AS (SELECT CASE WHEN r.diagnosis = 'M' THEN 1 ELSE 0 END AS label, p.p1 AS score FROM r JOIN p ON p.rid = r.rid),
+th AS (SELECT * FROM (VALUES (0, 0.3::DOUBLE), (1, 0.4::DOUBLE), (2, 0.5::DOUBLE), (3, 0.6::DOUBLE), (4, 0.7::DOUBLE)) t(position, threshold)),
+sw AS (
+  SELECT th.position, th.threshold,
+    count(*) FILTER (WHERE s.score > th.threshold AND s.label = 1) AS tp,
+    count(*) FILTER (WHERE s.score > th.threshold AND s.label = 0) AS fp,
+    count(*) FILTER (WHERE NOT (s.score > th.threshold) AND s.label = 1) AS fn,
+    count(*) FILTER (WHERE NOT (s.score > th.threshold) AND s.label = 0) AS tn
+  FROM s, th GROUP BY th.position, th.threshold
+), sr AS (
+  SELECT *, coalesce(tp / nullif(tp + fn, 0), 0.0)::DOUBLE AS sensitivity, coalesce(tn / nullif(tn + fp, 0), 0.0)::DOUBLE AS specificity,
+    coalesce(tp / nullif(tp + fp, 0), 0.0)::DOUBLE AS precision, coalesce(tn / nullif(tn + fn, 0), 0.0)::DOUBLE AS npv FROM sw
+), so AS (SELECT *, 0.7::DOUBLE * sensitivity + 0.3::DOUBLE * specificity AS objective FROM sr),
+best AS (SELECT position FROM so WHERE objective > 0 ORDER BY objective DESC, position LIMIT 1)
+SELECT 1 AS model_id, position::INT AS position, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT AS fn,
+  tn::BIGINT AS tn, sensitivity, specificity, precision, npv, objective,
+  coalesce(position = (SELECT position FROM best), false) AS chosen
+FROM so
+"""

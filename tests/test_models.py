@@ -209,3 +209,14 @@ def test_join_forward_pass_equals_batched(spark, sf0001):
         else:
             assert math.isclose(f[3], g[3], rel_tol=1e-9, abs_tol=1e-12)
             assert math.isclose(f[2], g[2], rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "name", ["predict_proba", "predict_class", "validate_model", "evaluate_model", "score_batch",
+             "positive_rate_by_site", "tune_threshold"]
+)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_forward_pass_jobs_match_sql(spark, request, which, name):
+    d = request.getfixturevalue(which)
+    sql = getattr(q, name.upper() + "_SQL")
+    assert_same(getattr(q, name)(spark, d), d, sql)
