@@ -563,3 +563,5 @@ SELECT 1 AS model_id, position::INT AS position, threshold, tp::BIGINT AS tp, fp
   coalesce(position = (SELECT position FROM best), false) AS chosen
 FROM so
 """
+
+SAVE_MODEL_SQL = "SELECT model_id, layer, unit, weights, bias FROM models WHERE model_id = 1"

@@ -41,3 +41,36 @@ def stream_hourly_positive_rate(
     net, scaler = _bundle(spark, data_dir, model_id)
     st.hourly_stream(st.read_stream(spark, data_dir, max_files=max_files), net, scaler, f"{out}/windows", f"{out}/checkpoint")
     return st.current_windows(spark, f"{out}/windows")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+def _sql():
+    from dxspark.plans.models import _forward_sql
+
+    earliest = (
+        "SELECT row_number() OVER () AS rid, * FROM (SELECT * FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY id ORDER BY received_at) AS rn_ FROM arrivals) WHERE rn_ = 1)"
+    )
+    every = "SELECT row_number() OVER () AS rid, * FROM arrivals"
+    score = _forward_sql(every, "model_id = 1") + """
+SELECT r.id, r.measured_at, r.received_at, p.p1 AS score,
+  CASE WHEN p.p1 IS NULL THEN NULL WHEN p.p1 > 0.4::DOUBLE THEN 1 ELSE 0 END::INT AS prediction
+FROM r LEFT JOIN p ON p.rid = r.rid
+"""
+    hourly = _forward_sql(earliest, "model_id = 1") + """
+SELECT time_bucket(INTERVAL 1 HOUR, r.measured_at) AS window_start, count(*)::BIGINT AS records,
+  count(p.p1)::BIGINT AS scored, count(*) FILTER (WHERE p.p1 > 0.4::DOUBLE)::BIGINT AS positives,
+  (count(*) FILTER (WHERE p.p1 > 0.4::DOUBLE) / nullif(count(p.p1), 0))::DOUBLE AS positive_rate
+FROM r LEFT JOIN p ON p.rid = r.rid GROUP BY 1
+"""
+    return score, hourly
+
+
+SCORE_STREAM_SQL, STREAM_HOURLY_POSITIVE_RATE_SQL = _sql()
+
+STREAM_DEDUP_ARRIVALS_SQL = """
+SELECT f.id, f.site, f.measured_at, f.received_at, c.deliveries FROM (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn FROM arrivals) WHERE rn = 1
+) f JOIN (SELECT id, count(*)::BIGINT AS deliveries FROM arrivals GROUP BY id) c USING (id)
+"""

@@ -90,3 +90,18 @@ def test_dedup_stream_matches_batch(spark, sf001):
     got = {r["id"]: r for r in q.stream_dedup_arrivals(spark, sf001).collect()}
     arr = bf.table(sf001, "arrivals")
     assert len(got) == arr["id"].nunique()
+
+
+@pytest.mark.parametrize("name", ["score_stream", "stream_dedup_arrivals", "stream_hourly_positive_rate"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_streams_match_sql(spark, request, which, name):
+    from tests.oracle import assert_same
+
+    d = request.getfixturevalue(which)
+    assert_same(getattr(q, name)(spark, d), d, getattr(q, name.upper() + "_SQL"))
+
+
+def test_save_model_matches_sql(spark, sf001):
+    from tests.oracle import assert_same
+
+    assert_same(mq.save_model(spark, sf001), sf001, mq.SAVE_MODEL_SQL, tol=0.0)
