@@ -166,3 +166,67 @@ SELECT pr.run_id, pr.rows::BIGINT AS rows, (pr.rows - pr.distinct_rows)::BIGINT
   pt.invalid_epochs::BIGINT AS invalid_epochs, pr.run_id IN (SELECT run_id FROM train_runs) AS configured
 FROM pr JOIN pt USING (run_id) JOIN rs USING (run_id)
 """
+
+_DEFAULTED = """
+SELECT run_id, coalesce(patience, 5) AS patience, coalesce(min_improvement, 0.005::DOUBLE) AS min_improvement,
+  coalesce(min_epochs, 20) AS min_epochs, coalesce(performance_threshold, 0.25::DOUBLE) AS performance_threshold,
+  coalesce(excellence_threshold, 0.15::DOUBLE) AS excellence_threshold,
+  coalesce(max_tiny_improvements, 10) AS max_tiny_improvements, coalesce(absolute_max_epochs, 80) AS absolute_max_epochs
+FROM train_runs
+"""
+
+REPLAY_SQL = f"""
+WITH RECURSIVE tr AS ({_TRACE}),
+t AS (SELECT tr.run_id, tr.epoch, tr.val_loss, row_number() OVER (PARTITION BY tr.run_id ORDER BY tr.epoch) AS i, c.*
+      EXCLUDE (run_id) FROM tr JOIN ({_DEFAULTED}) c USING (run_id)),
+s(run_id, i, epoch, best, p, tk, ck, reason) AS (
+  SELECT DISTINCT run_id, 0, NULL::INT, 'inf'::DOUBLE, 0, 0, NULL::INT, NULL::VARCHAR FROM t
+  UNION ALL
+  SELECT run_id, i, epoch, best2, p2, tk2,
+    CASE WHEN sig THEN epoch ELSE ck END,
+    CASE WHEN sig THEN NULL
+         WHEN tiny AND tk2 >= max_tiny_improvements THEN 'tiny'
+         WHEN p2 >= patience THEN 'patience'
+         WHEN best2 < excellence_threshold THEN 'excellent'
+         WHEN epoch >= min_epochs AND best2 < performance_threshold THEN 'good'
+         WHEN epoch >= absolute_max_epochs THEN 'max_epochs'
+         WHEN isnan(v) OR isinf(v) THEN 'invalid' END
+  FROM (
+    SELECT x.*, CASE WHEN sig OR tiny THEN v ELSE best END AS best2, CASE WHEN sig THEN 0 ELSE p + 1 END AS p2,
+      CASE WHEN sig THEN 0 WHEN tiny THEN tk + 1 ELSE tk END AS tk2
+    FROM (
+      SELECT s.run_id, t.i, t.epoch, t.val_loss AS v, s.best, s.p, s.tk, s.ck, t.patience, t.min_epochs,
+        t.performance_threshold, t.excellence_threshold, t.max_tiny_improvements, t.absolute_max_epochs,
+        (NOT isnan(s.best - t.val_loss) AND s.best - t.val_loss > t.min_improvement AND t.val_loss < s.best) AS sig,
+        (NOT (NOT isnan(s.best - t.val_loss) AND s.best - t.val_loss > t.min_improvement AND t.val_loss < s.best)
+          AND NOT isnan(t.val_loss) AND t.val_loss < s.best) AS tiny
+      FROM s JOIN t ON t.run_id = s.run_id AND t.i = s.i + 1
+      WHERE s.reason IS NULL
+    ) x
+  ) y
+),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY i DESC) AS rn FROM s WHERE i > 0) WHERE rn = 1),
+rep AS (
+  SELECT run_id, epoch::INT AS stop_epoch, coalesce(reason, 'completed') AS stop_reason, best AS best_val_loss,
+    coalesce(ck, epoch)::INT AS restored_epoch
+  FROM last
+)
+"""
+
+REPLAY_EARLY_STOPPING_SQL = REPLAY_SQL + "SELECT * FROM rep"
+
+RESTORE_BEST_EPOCH_SQL = REPLAY_SQL + f"""
+, mins AS (
+  SELECT rep.run_id, min(tr.val_loss) FILTER (WHERE {_FINITE.replace("val_loss", "tr.val_loss")}) AS min_val_loss
+  FROM rep JOIN tr ON tr.run_id = rep.run_id AND tr.epoch <= rep.stop_epoch GROUP BY rep.run_id
+)
+SELECT rep.run_id, rep.restored_epoch, tr.train_loss, tr.val_loss, tr.train_acc, tr.val_acc, mins.min_val_loss,
+  coalesce(tr.val_loss = mins.min_val_loss, false) AS is_min
+FROM rep LEFT JOIN tr ON tr.run_id = rep.run_id AND tr.epoch = rep.restored_epoch LEFT JOIN mins ON mins.run_id = rep.run_id
+"""
+
+STOP_REASON_SUMMARY_SQL = REPLAY_SQL + """
+SELECT r.hidden_dims, rep.stop_reason, count(*)::BIGINT AS runs, avg(rep.stop_epoch) AS mean_stop_epoch,
+  avg(rep.restored_epoch) AS mean_restored_epoch
+FROM rep JOIN train_runs r USING (run_id) GROUP BY r.hidden_dims, rep.stop_reason
+"""

@@ -97,3 +97,18 @@ def test_restore_and_summary_agree(spark, sf001):
         assert r["restored_epoch"] == rep[k]["restored_epoch"]
     summ = q.stop_reason_summary(spark, sf001).collect()
     assert sum(r["runs"] for r in summ) == len(rep)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (q.replay_early_stopping, q.REPLAY_EARLY_STOPPING_SQL),
+        (q.restore_best_epoch, q.RESTORE_BEST_EPOCH_SQL),
+        (q.stop_reason_summary, q.STOP_REASON_SUMMARY_SQL),
+    ],
+    ids=["replay", "restore", "summary"],
+)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_replay_jobs_match_sql(spark, request, which, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), d, sql)
