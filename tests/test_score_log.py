@@ -30,3 +30,29 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_score_quantiles_rank_bound(spark, sf001):
+    import bisect
+    import math
+
+    from tests.oracle import duck
+
+    _, rows = duck(sf001, q.LATEST_SCORES_SQL)
+    by = {}
+    for r in rows:
+        s = r[4]
+        if s is not None and not math.isnan(s):
+            by.setdefault(r[1], []).append(s)
+    got = q.score_quantiles(spark, sf001).collect()
+    assert {r["model_id"] for r in got} == set(by)
+    for r in got:
+        vals = sorted(by[r["model_id"]])
+        n = len(vals)
+        target = math.ceil(r["q"] / 100 * n)
+        lo, hi = bisect.bisect_left(vals, r["score"]) + 1, bisect.bisect_right(vals, r["score"])
+        assert lo <= hi, "returned value must be one of the scores"
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n
+    for m in by:
+        seq = [r["score"] for r in sorted((r for r in got if r["model_id"] == m), key=lambda r: r["q"])]
+        assert seq == sorted(seq)
