@@ -16,15 +16,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# Tables this process wrote, by qualified path; only these may be replaced.
+_WRITTEN: set[str] = set()
+
+
+def _key(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    return str(fs.makeQualified(p))
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a path that holds something other than a finished Spark table."""
+    """Allow a write to ``path`` only if nothing is there or this process wrote it in this run."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return
-    if fs.isFile(p):
-        raise ValueError(f"refusing to replace file {path} with a table")
-    if len(fs.listStatus(p)) == 0:
+    if fs.isDirectory(p) and len(fs.listStatus(p)) == 0:
         return
-    marker = spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
-    if not fs.exists(marker):
-        raise ValueError(f"refusing to replace {path}: it is not a table written by Spark")
+    if _key(spark, path) not in _WRITTEN:
+        raise ValueError(f"refusing to replace {path}: it was not written by this run; choose a new path")
+
+
+def mark_written(spark: SparkSession, path: str) -> None:
+    _WRITTEN.add(_key(spark, path))

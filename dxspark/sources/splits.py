@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from dxspark.functions.features import feature_vector
 from dxspark.schema import feature_names
-from dxspark.sources.fs import check_replaceable
+from dxspark.sources.fs import check_replaceable, mark_written
 
 
 def write_splits(df: DataFrame, path: str, fmt: str = "parquet", split_col: str = "split") -> None:
-    """Write the table partitioned by split, replacing earlier output at ``path``.
+    """Write the table partitioned by split, replacing output this run wrote earlier at ``path``.
 
     Parquet carries the schema; CSV gets a header row.  No index column is written.
     """
@@ -21,6 +21,7 @@ def write_splits(df: DataFrame, path: str, fmt: str = "parquet", split_col: str
         w.option("header", "true").csv(path)
     else:
         w.parquet(path)
+    mark_written(df.sparkSession, path)
 
 
 def read_split(spark: SparkSession, path: str, split: str | None = None, fmt: str = "parquet", schema=None) -> DataFrame:

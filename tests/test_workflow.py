@@ -100,3 +100,19 @@ def test_epoch_orders_differ(spark, sf0001):
         by.setdefault(r["epoch"], {})[r["id"]] = (r["shard"], r["position"])
     assert set(by[0]) == set(by[1])
     assert any(by[0][i] != by[1][i] for i in by[0])
+
+
+def test_refuses_to_replace_foreign_output(spark, tmp_path):
+    from dxspark.sources.splits import write_splits
+
+    target = tmp_path / "existing"
+    target.mkdir()
+    (target / "keep.txt").write_text("not a table of this run")
+    df = spark.createDataFrame([(1, "train")], "id long, split string")
+    with pytest.raises(ValueError):
+        write_splits(df, str(target))
+    assert (target / "keep.txt").exists()
+    fresh = str(tmp_path / "fresh")
+    write_splits(df, fresh)
+    write_splits(df, fresh)
+    assert spark.read.parquet(fresh).count() == 1
