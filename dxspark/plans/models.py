@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dxspark.functions.features import all_numbers, is_number, minmax
+from dxspark.functions.features import is_number, minmax
 from dxspark.functions.labels import encode_label
-from dxspark.functions.metrics import clipped_nll, predict_at
+from dxspark.functions.metrics import clipped_nll
 from dxspark.operators import evaluation as ev
 from dxspark.operators import records
 from dxspark.operators.arrivals import earliest_deliveries
@@ -243,29 +243,40 @@ def summed_gradients(clean: DataFrame, net: Network, scaler, class_weight: float
 
 
 def scaled_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per saved scaler: min and max of all arrived feature values after scaling, and cells out of [0, 1]."""
+    """Per saved scaler: min and max of all arrived feature values after scaling, and cells out of [0, 1].
+
+    Scaling is monotonic, so the scaled extremes are the scaled raw extremes:
+    one pass computes the raw min and max per feature and, per scaler, the
+    count of numbers below its min or above its max.
+    """
     arr = read_table(spark, data_dir, "arrivals")
     scalers = scalers_of(read_table(spark, data_dir, "scalers"))
-    aggs, per = [], []
+    aggs = []
+    for f in FEATURES:
+        v = F.when(is_number(f), F.col(f))
+        aggs += [F.min(v).alias(f"lo_{f}"), F.max(v).alias(f"hi_{f}")]
+    outs = []
     for mid, sc in sorted(scalers.items()):
-        xs = [minmax(F.col(f), lo, hi) for f, lo, hi in zip(FEATURES, sc.mins, sc.maxs)]
-        aggs += [
-            F.least(*[F.min(x) for x in xs]).alias(f"lo_{mid}"),
-            F.greatest(*[F.max(x) for x in xs]).alias(f"hi_{mid}"),
-            sum((F.count_if((x < 0) | (x > 1)) for x in xs), F.lit(0)).alias(f"out_{mid}"),
+        terms = [
+            F.count_if(is_number(f) & ((F.col(f) < F.lit(lo)) | (F.col(f) > F.lit(hi))))
+            for f, lo, hi in zip(FEATURES, sc.mins, sc.maxs)
+            if hi != lo
         ]
-        per.append(mid)
+        aggs.append(sum(terms, F.lit(0)).alias(f"out_{mid}"))
+        outs.append(mid)
     one = arr.agg(*aggs)
-    entries = F.array(
-        *[
+    entries = []
+    for mid in outs:
+        sc = scalers[mid]
+        los = [minmax(F.col(f"lo_{f}"), lo, hi) for f, lo, hi in zip(FEATURES, sc.mins, sc.maxs)]
+        his = [minmax(F.col(f"hi_{f}"), lo, hi) for f, lo, hi in zip(FEATURES, sc.mins, sc.maxs)]
+        entries.append(
             F.struct(
-                F.lit(m).cast("int").alias("model_id"), F.col(f"lo_{m}").alias("min_scaled"),
-                F.col(f"hi_{m}").alias("max_scaled"), F.col(f"out_{m}").cast("long").alias("out_of_range"),
+                F.lit(mid).cast("int").alias("model_id"), F.least(*los).alias("min_scaled"),
+                F.greatest(*his).alias("max_scaled"), F.col(f"out_{mid}").cast("long").alias("out_of_range"),
             )
-            for m in per
-        ]
-    )
-    return one.select(F.inline(entries))
+        )
+    return one.select(F.inline(F.array(*entries)))
 
 
 def arrivals_out_of_range(spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL) -> DataFrame:
