@@ -27,10 +27,29 @@ def test_write_splits_csv_round_trip(spark, sf0001):
 
 
 def test_train_model_meets_quality_bar(spark, sf001):
+    import numpy as np
+
+    from dxspark.operators.network import Network
+
     model = q.train_model(spark, sf001, epochs=30).collect()
     shapes = sorted({(r["layer"], len(r["weights"])) for r in model})
     assert shapes == [(0, 30), (1, 32), (2, 16)]
     assert all(math.isfinite(w) for r in model for w in r["weights"]) and all(math.isfinite(r["bias"]) for r in model)
+    valid = q.prepare_dataset(spark, sf001).where("split = 'valid'").toPandas()
+    x = valid[[f"feature_{i}" for i in range(30)]].to_numpy(dtype=float)
+    y = valid["label"].to_numpy()
+    p = Network.from_rows(model).forward(x)
+    acc = float(((p[:, 1] > p[:, 0]).astype(int) == y).mean())
+    majority = max(y.mean(), 1 - y.mean())
+    assert acc >= 0.9 and acc > majority
+
+
+def test_document_classifier_quality(spark, sf001):
+    from dxspark.plans import documents
+
+    r = documents.document_quality_classifier(spark, sf001).collect()[0]
+    assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n"]
+    assert r["n"] < 50 or r["accuracy"] >= 0.9
 
 
 def test_workflow_quality_and_laws(spark, sf001):
