@@ -301,7 +301,8 @@ def feature_drift(spark: SparkSession, data_dir: str, model_id: int = PRODUCTION
     """
     recs = earliest_deliveries(read_table(spark, data_dir, "arrivals"))
     sc = scalers_of(read_table(spark, data_dir, "scalers"), [model_id])[model_id]
-    month = F.to_date(F.date_trunc("month", F.col("measured_at"))).alias("month")
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("measured_at"))
+    month = F.to_date(F.date_trunc("month", utc)).alias("month")
     aggs = []
     for i, (f, lo, hi) in enumerate(zip(FEATURES, sc.mins, sc.maxs)):
         x = minmax(F.col(f), lo, hi)

@@ -220,3 +220,13 @@ def test_forward_pass_jobs_match_sql(spark, request, which, name):
     d = request.getfixturevalue(which)
     sql = getattr(q, name.upper() + "_SQL")
     assert_same(getattr(q, name)(spark, d), d, sql)
+
+
+def test_feature_drift_months_are_utc(spark, sf001):
+    base = sorted(tuple(r) for r in q.feature_drift(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(tuple(r) for r in q.feature_drift(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == other
