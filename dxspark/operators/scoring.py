@@ -43,6 +43,13 @@ def _payload(models: Mapping[int, tuple[Network, Scaler]]):
 
 def probability_udf(models: Mapping[int, tuple[Network, Scaler]]):
     """A vectorised UDF of the raw features returning struct p0_<m>, p1_<m> per model."""
+    from pyspark.sql import SparkSession
+
+    from dxspark.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     payload = _payload(models)
     fields = []
     for mid in payload:

@@ -24,7 +24,7 @@ from dxspark.operators.scoring import (
     score,
 )
 from dxspark.schema import CLASS_WEIGHT, DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, EPS, N_FEATURES, feature_names
-from dxspark.session import run_folder
+from dxspark.session import run_folder, ship_package
 from dxspark.sources.bundle import load_bundle, save_bundle
 from dxspark.sources.tables import read_table
 
@@ -231,6 +231,7 @@ def summed_gradients(clean: DataFrame, net: Network, scaler, class_weight: float
             names=["layer", "unit", "k", "g"],
         )
 
+    ship_package(clean.sparkSession)
     parts = clean.select(F.col("label").cast("int"), *features).mapInArrow(partial, "layer int, unit int, k int, g double")
     sums = parts.groupBy("layer", "unit", "k").agg(F.sum("g").alias("g"))
     per = sums.groupBy("layer", "unit").agg(F.array_sort(F.collect_list(F.struct("k", "g"))).alias("e"))
@@ -362,6 +363,7 @@ def initialise(runs: DataFrame, width: int = N_FEATURES, outputs: int = 2) -> Da
                 rows += [(int(run_id), *r) for r in net.rows()]
             yield pd.DataFrame(rows, columns=["run_id", "layer", "unit", "weights", "bias"])
 
+    ship_package(runs.sparkSession)
     return runs.mapInPandas(build, "run_id long, layer int, unit int, weights array<double>, bias double")
 
 

@@ -18,7 +18,7 @@ from dxspark.operators.scoring import load_bundles, probabilities_long
 from dxspark.operators.split import TRAIN, VALID
 from dxspark.operators.training import FitConfig, fit, fit_many, history_frame, run_epoch, training_rows, epoch_order
 from dxspark.schema import DEFAULT_THRESHOLDS, feature_names
-from dxspark.session import run_folder
+from dxspark.session import run_folder, ship_package
 from dxspark.sources.bundle import save_bundle
 from dxspark.sources.splits import as_vectors, read_split, split_counts, write_splits
 from dxspark.sources.tables import read_table
@@ -153,6 +153,7 @@ def epoch_shuffle(spark: SparkSession, data_dir: str, epochs: int = 2, seed: int
                 out.append(pd.DataFrame({"epoch": e, "shard": key[0], "id": ids, "position": pos}))
             return pd.concat(out)
 
+        ship_package(spark)
         res = data.train.select("shard", "id").groupBy("shard").applyInPandas(
             order, "epoch int, shard int, id long, position long"
         )

@@ -56,3 +56,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in local:
         os.makedirs(local, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``dxspark`` importable by Python workers of a local-mode session.
+
+    Local workers run in the driver's working directory, which need not hold
+    the package; a zip of it is added with ``addPyFile`` once per context.  On
+    a cluster the package is expected to be installed (or given to
+    ``--py-files``), and nothing is written.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="dxspark-py-")
+    target = os.path.join(folder, "dxspark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

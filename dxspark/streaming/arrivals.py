@@ -150,6 +150,9 @@ def hourly_stream(
         F.col("score").isNotNull().cast("long").alias("scored"),
         F.coalesce(F.col("prediction"), F.lit(0)).cast("long").alias("positive"),
     )
+    from dxspark.session import ship_package
+
+    ship_package(source.sparkSession)
     deltas = keyed.groupBy("id").applyInPandasWithState(
         _earliest_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
