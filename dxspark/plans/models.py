@@ -579,3 +579,48 @@ FROM so
 """
 
 SAVE_MODEL_SQL = "SELECT model_id, layer, unit, weights, bias FROM models WHERE model_id = 1"
+
+
+def _gradient_sql(max_depth: int = 6) -> str:
+    """Summed class-weighted cross-entropy gradients of model 1 over the clean records, as SQL."""
+    parts = []
+    for layer in range(max_depth - 1, -1, -1):
+        top = (
+            f"SELECT p.rid, p.model_id, u.unit, (CASE WHEN r.label = 1 THEN 2.0 ELSE 1.0 END) * "
+            f"((CASE WHEN u.unit = 0 THEN p.p0 ELSE p.p1 END) - (CASE WHEN u.unit = r.label THEN 1.0 ELSE 0.0 END)) AS d "
+            f"FROM p JOIN r ON r.rid = p.rid JOIN m ON m.model_id = p.model_id, (VALUES (0), (1)) u(unit) "
+            f"WHERE m.last_layer = {layer}"
+        )
+        if layer < max_depth - 1:
+            down = (
+                f"SELECT e.rid, e.model_id, e.unit, CASE WHEN z.z > 0 THEN e.e ELSE 0.0 END AS d FROM ("
+                f"SELECT d.rid, d.model_id, w.k AS unit, sum(w.wt * d.d) AS e FROM d{layer + 1} d "
+                f"JOIN w ON w.model_id = d.model_id AND w.layer = {layer + 1} AND w.unit = d.unit "
+                f"GROUP BY d.rid, d.model_id, w.k) e "
+                f"JOIN z{layer} z ON z.rid = e.rid AND z.model_id = e.model_id AND z.unit = e.unit"
+            )
+            parts.append(f"d{layer} AS ({top} UNION ALL {down})")
+        else:
+            parts.append(f"d{layer} AS ({top})")
+    grads = " UNION ALL ".join(
+        f"SELECT {layer} AS layer, d.unit, a.k, sum(a.a * d.d) AS g FROM a{layer} a "
+        f"JOIN d{layer} d ON d.rid = a.rid AND d.model_id = a.model_id GROUP BY d.unit, a.k"
+        for layer in range(max_depth)
+    )
+    biases = " UNION ALL ".join(
+        f"SELECT {layer} AS layer, unit, sum(d) AS g FROM d{layer} GROUP BY unit" for layer in range(max_depth)
+    )
+    parts.append(f"gw AS ({grads})")
+    parts.append(f"gb AS ({biases})")
+    return (
+        _forward_sql(_clean_rows_sql(), "model_id = 1", max_depth)
+        + ", "
+        + ",\n".join(parts)
+        + """
+SELECT gw.layer::INT AS layer, gw.unit::INT AS unit, list(gw.g ORDER BY gw.k) AS grad_weights, any_value(gb.g) AS grad_bias
+FROM gw JOIN gb ON gb.layer = gw.layer AND gb.unit = gw.unit GROUP BY gw.layer, gw.unit
+"""
+    )
+
+
+GRADIENT_SUMS_SQL = _gradient_sql()

@@ -230,3 +230,9 @@ def test_feature_drift_months_are_utc(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == other
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_gradient_sums_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(q.gradient_sums(spark, d), d, q.GRADIENT_SUMS_SQL, tol=1e-8)
