@@ -183,6 +183,23 @@ def positive_rate_by_site(
     return g.withColumn("positive_rate", F.try_divide(F.col("positives").cast("double"), F.col("scored").cast("double")))
 
 
+def score_drift_by_site(
+    spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per sending site and UTC month of measurement: scored arrivals, mean production score
+    and positive share, to tell drifting inputs at one site from a change in case mix."""
+    recs = earliest_deliveries(read_table(spark, data_dir, "arrivals"))
+    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
+    s = score(recs, net, scaler, threshold, keep=["id", "site", "measured_at"], model_id=model_id)
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("measured_at"))
+    g = s.where(F.col("score").isNotNull()).groupBy("site", F.to_date(F.date_trunc("month", utc)).alias("month")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("prediction").cast("double")).alias("positive_share"),
+    )
+    return g.select("site", "month", "scored", "mean_score", "positive_share")
+
+
 def gradient_sums(
     spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, class_weight: float = CLASS_WEIGHT
 ) -> DataFrame:
@@ -624,3 +641,9 @@ FROM gw JOIN gb ON gb.layer = gw.layer AND gb.unit = gw.unit GROUP BY gw.layer,
 
 
 GRADIENT_SUMS_SQL = _gradient_sql()
+
+SCORE_DRIFT_BY_SITE_SQL = _forward_sql(_EARLIEST_ROWS, "model_id = 1") + """
+SELECT r.site, date_trunc('month', r.measured_at)::DATE AS month, count(*)::BIGINT AS scored, avg(p.p1) AS mean_score,
+  avg(CASE WHEN p.p1 > 0.4::DOUBLE THEN 1.0 ELSE 0.0 END)::DOUBLE AS positive_share
+FROM r JOIN p ON p.rid = r.rid GROUP BY r.site, date_trunc('month', r.measured_at)::DATE
+"""

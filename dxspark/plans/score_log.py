@@ -218,6 +218,21 @@ def compare_models(spark: SparkSession, data_dir: str, threshold: float = DEFAUL
     return sums.select(F.inline(rows)).where(F.col("common") > 0)
 
 
+def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and score bin (tenths of [0, 1]): rows, mean score and observed positive share.
+
+    A well-calibrated model has a positive share close to the mean score in every bin.
+    """
+    rows = _scored(spark, data_dir)
+    b = F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    g = rows.groupBy("model_id", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_share"),
+    )
+    return g.select("model_id", "bin", "rows", "mean_score", "positive_share")
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 
 SCORED_ROWS_SQL = """
@@ -421,3 +436,9 @@ SELECT a.model_id::INT AS model_a, b.model_id::INT AS model_b, count(*)::BIGINT
 FROM cur a JOIN cur b ON a.id = b.id AND a.model_id < b.model_id
 GROUP BY a.model_id, b.model_id
 """
+
+CALIBRATION_CURVE_SQL = SCORED_ROWS_SQL + """
+SELECT model_id::INT AS model_id, least(floor(score * 10), 9)::INT AS bin, count(*)::BIGINT AS rows,
+  avg(score) AS mean_score, avg(label::DOUBLE) AS positive_share
+FROM scored GROUP BY model_id, least(floor(score * 10), 9)
+"""

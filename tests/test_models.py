@@ -236,3 +236,9 @@ def test_feature_drift_months_are_utc(spark, sf001):
 def test_gradient_sums_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(q.gradient_sums(spark, d), d, q.GRADIENT_SUMS_SQL, tol=1e-8)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_score_drift_by_site_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(q.score_drift_by_site(spark, d), d, q.SCORE_DRIFT_BY_SITE_SQL)

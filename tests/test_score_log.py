@@ -56,3 +56,9 @@ def test_score_quantiles_rank_bound(spark, sf001):
     for m in by:
         seq = [r["score"] for r in sorted((r for r in got if r["model_id"] == m), key=lambda r: r["q"])]
         assert seq == sorted(seq)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_calibration_curve_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(q.calibration_curve(spark, d), d, q.CALIBRATION_CURVE_SQL)
