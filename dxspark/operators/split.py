@@ -144,4 +144,6 @@ def stratified_split(
             is_train = (F.col("_h") < F.lit(h)) | ((F.col("_h") == F.lit(h)) & (F.col("_k") <= F.lit(k)))
         branch = F.when(F.col(label) == F.lit(cls), F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(VALID)))
         expr = branch if expr is None else F.coalesce(expr, branch)
+    if expr is None:
+        expr = F.lit(None).cast("string")
     return hashed.withColumn(split_col, expr).drop("_h", "_k")

@@ -88,3 +88,27 @@ def test_latest_score_ties_and_repeats(spark):
     got = {r["id"]: r for r in latest_scores(log).collect()}
     assert got[5]["score_id"] == 2 and got[5]["writes"] == 3
     assert math.isnan(got[6]["score"]) and got[6]["writes"] == 1
+
+
+def test_empty_inputs(spark):
+    from dxspark.operators.scores import scored_rows
+    from dxspark.operators.split import stratified_split
+    from dxspark.schema import SCORE_LOG, SPECIMENS
+
+    log = spark.createDataFrame([], SCORE_LOG)
+    spec = spark.createDataFrame([], SPECIMENS)
+    rows = scored_rows(log, spec)
+    assert ev.metrics(rows).count() == 0
+    assert ev.sweep(rows).count() == 0
+    assert stratified_split(spark.createDataFrame([], "id long, label int")).count() == 0
+
+
+def test_split_single_class_and_tiny(spark):
+    from dxspark.operators.split import stratified_split
+
+    one = spark.createDataFrame([(i, 0) for i in range(5)], "id long, label int")
+    got = [r["split"] for r in stratified_split(one).collect()]
+    assert got.count("valid") == 1 and got.count("train") == 4
+    pair = spark.createDataFrame([(1, 0), (2, 1)], "id long, label int")
+    got = {r["id"]: r["split"] for r in stratified_split(pair).collect()}
+    assert sorted(got.values()) == ["train", "valid"]
