@@ -451,7 +451,7 @@ SELECT id, site, measured_at, positions, len(positions)::INT AS n_out FROM p WHE
 FEATURE_DRIFT_SQL = f"""
 WITH s AS ({_SCALER_WIDE}), r AS ({_EARLIEST}),
 cells AS (
-  SELECT date_trunc('month', r.measured_at)::DATE AS month,
+  SELECT date_trunc('month', r.measured_at AT TIME ZONE 'UTC')::DATE AS month,
     unnest(range(0, {N_FEATURES})) AS pos,
     unnest([{", ".join(_scaled_sql(f, i) for i, f in enumerate(_F))}]) AS x
   FROM r, s WHERE s.model_id = 1
@@ -643,7 +643,7 @@ FROM gw JOIN gb ON gb.layer = gw.layer AND gb.unit = gw.unit GROUP BY gw.layer,
 GRADIENT_SUMS_SQL = _gradient_sql()
 
 SCORE_DRIFT_BY_SITE_SQL = _forward_sql(_EARLIEST_ROWS, "model_id = 1") + """
-SELECT r.site, date_trunc('month', r.measured_at)::DATE AS month, count(*)::BIGINT AS scored, avg(p.p1) AS mean_score,
+SELECT r.site, date_trunc('month', r.measured_at AT TIME ZONE 'UTC')::DATE AS month, count(*)::BIGINT AS scored, avg(p.p1) AS mean_score,
   avg(CASE WHEN p.p1 > 0.4::DOUBLE THEN 1.0 ELSE 0.0 END)::DOUBLE AS positive_share
-FROM r JOIN p ON p.rid = r.rid GROUP BY r.site, date_trunc('month', r.measured_at)::DATE
+FROM r JOIN p ON p.rid = r.rid GROUP BY r.site, date_trunc('month', r.measured_at AT TIME ZONE 'UTC')::DATE
 """
