@@ -219,45 +219,63 @@ def resume_training(spark: SparkSession, data_dir: str, epochs: int = 40, interr
     return spark.read.parquet(f"{p.out_dir}/history")
 
 
-def train_run_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_run_grid(spark: SparkSession, data_dir: str, configs_per_job: int = 32) -> DataFrame:
     """Train one model per configured run (architecture, rate, class weight, seed, stopping
-    settings and epoch budget) over the same prepared rows, and rank them by the
-    restored model's validation loss."""
+    settings and epoch budget) over the same prepared rows, and rank them by the restored
+    model's validation loss.
+
+    Configurations stream from Spark in chunks of ``configs_per_job``; each chunk trains
+    together (one job per epoch) and writes its results, so the driver never holds more
+    than one chunk of networks.
+    """
+    from pyspark.sql import Window
+
     p = _prepare(spark, data_dir, "grid")
-    runs = read_table(spark, data_dir, "train_runs").collect()
     names = ["patience", "min_improvement", "min_epochs", "performance_threshold", "excellence_threshold",
              "max_tiny_improvements", "absolute_max_epochs"]
-    configs, ids = {}, {}
-    for i, r in enumerate(sorted(runs, key=lambda r: r["run_id"])):
-        configs[i] = FitConfig(
-            hidden_dims=tuple(int(d) for d in r["hidden_dims"]),
-            epochs=int(r["epochs"]),
-            learning_rate=float(r["learning_rate"]),
-            class_weight=float(r["class_weight"]),
-            seed=int(r["random_seed"]),
-            early_stopping=True,
-            rules=StoppingRules.of(**{n: r[n] for n in names}),
-        )
-        ids[i] = int(r["run_id"])
+    schema = (
+        "run_id long, hidden_dims array<int>, epochs_run int, stop_reason string, restored_epoch int, "
+        "val_loss double, val_acc double"
+    )
+    runs = read_table(spark, data_dir, "train_runs").orderBy("run_id")
     data = _rows(spark, p)
     try:
-        res = fit_many(data, configs, f"{p.out_dir}/run", save_every=0)
+        chunk, part = [], 0
+
+        def train(chunk, part):
+            configs = {
+                i: FitConfig(
+                    hidden_dims=tuple(int(d) for d in r["hidden_dims"]),
+                    epochs=int(r["epochs"]),
+                    learning_rate=float(r["learning_rate"]),
+                    class_weight=float(r["class_weight"]),
+                    seed=int(r["random_seed"]),
+                    early_stopping=True,
+                    rules=StoppingRules.of(**{n: r[n] for n in names}),
+                )
+                for i, r in enumerate(chunk)
+            }
+            res = fit_many(data, configs, f"{p.out_dir}/run/chunk-{part:06d}", save_every=0)
+            rows = []
+            for i, r in res.items():
+                at = {h["epoch"]: h for h in r.history}
+                h = at.get(r.restored_epoch, r.history[-1])
+                rows.append((int(chunk[i]["run_id"]), list(configs[i].hidden_dims), len(r.history), r.stop_reason,
+                             r.restored_epoch, h["val_loss"], h["val_acc"]))
+            spark.createDataFrame(rows, schema).write.mode("errorifexists").parquet(f"{p.out_dir}/results/chunk-{part:06d}")
+
+        for r in runs.toLocalIterator():
+            chunk.append(r)
+            if len(chunk) == configs_per_job:
+                train(chunk, part)
+                chunk, part = [], part + 1
+        if chunk:
+            train(chunk, part)
     finally:
         data.release()
-    rows = []
-    for i, r in res.items():
-        at = {h["epoch"]: h for h in r.history}
-        h = at.get(r.restored_epoch, r.history[-1])
-        rows.append((ids[i], list(configs[i].hidden_dims), len(r.history), r.stop_reason, r.restored_epoch,
-                     h["val_loss"], h["val_acc"]))
-    df = spark.createDataFrame(
-        rows, "run_id long, hidden_dims array<int>, epochs_run int, stop_reason string, restored_epoch int, "
-              "val_loss double, val_acc double"
-    )
-    from pyspark.sql import Window
-
+    results = spark.read.schema(schema).parquet(f"{p.out_dir}/results/chunk-*")
     w = Window.orderBy(F.col("val_loss").asc_nulls_last(), "run_id")
-    out = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    out = results.withColumn("rank", F.row_number().over(w).cast("int"))
     out.write.mode("errorifexists").parquet(f"{p.out_dir}/ranking")
     return spark.read.parquet(f"{p.out_dir}/ranking")
 

@@ -135,3 +135,10 @@ def test_refuses_to_replace_foreign_output(spark, tmp_path):
     write_splits(df, fresh)
     write_splits(df, fresh)
     assert spark.read.parquet(fresh).count() == 1
+
+
+def test_grid_chunking_does_not_change_results(spark, sf0001):
+    one = sorted(tuple(r) for r in q.train_run_grid(spark, sf0001, configs_per_job=1).collect())
+    all_ = sorted(tuple(r) for r in q.train_run_grid(spark, sf0001).collect())
+    assert one == all_
+    assert sorted(r[-1] for r in all_) == list(range(1, len(all_) + 1))
