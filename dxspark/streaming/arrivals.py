@@ -19,6 +19,7 @@ from dxspark.operators.network import Network
 from dxspark.operators.scaling import Scaler
 from dxspark.operators.scoring import score
 from dxspark.schema import ARRIVALS, DEFAULT_THRESHOLD
+from dxspark.streaming import changelog
 
 HOUR_MICROS = 3_600_000_000
 
@@ -66,25 +67,28 @@ def score_stream(
     _run(q)
 
 
+DEDUP_KEYS = ["id"]
+DEDUP_VALUES = ["site", "measured_at", "received_at", "deliveries"]
+
+
 def dedup_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
     """Keep each id's earliest delivery and delivery count in the state store.
 
-    Each micro-batch appends the ids it changed, tagged with the batch id, to
-    ``changes``; :func:`current_records` reads the latest row per id.
+    Each micro-batch appends the ids it changed to the changelog ``changes``
+    (partitioned by batch id); :func:`current_records` reads the latest row
+    per id.
     """
     agg = source.groupBy("id").agg(
         F.min(F.struct("received_at", "site", "measured_at")).alias("first"),
         F.count(F.lit(1)).alias("deliveries"),
     )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "id", "first.site", "first.measured_at", "first.received_at", "deliveries", F.lit(batch_id).alias("batch_id")
-        ).write.mode("append").parquet(changes)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.append(batch.select("id", "first.site", "first.measured_at", "first.received_at", "deliveries"), batch_id, changes)
 
     q = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(append)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -92,11 +96,9 @@ def dedup_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
     _run(q)
 
 
-def current_records(spark: SparkSession, changes: str) -> DataFrame:
-    """One row per id: its latest change (a replayed batch repeats identical rows)."""
-    c = spark.read.parquet(changes)
-    g = c.groupBy("id").agg(F.max_by(F.struct("site", "measured_at", "received_at", "deliveries"), F.col("batch_id")).alias("r"))
-    return g.select("id", "r.site", "r.measured_at", "r.received_at", "r.deliveries")
+def current_records(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
+    """One row per id: its latest change (optionally starting from a compacted snapshot)."""
+    return changelog.current(spark, changes, DEDUP_KEYS, DEDUP_VALUES, snapshot)
 
 
 DELTA_SCHEMA = "window long, d_records long, d_scored long, d_positives long"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxspark.schema import SCORE_LOG
+from dxspark.streaming import changelog
 
 
 def read_batches(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -23,17 +24,19 @@ def read_batches(spark: SparkSession, folder: str, max_files: int | None = None)
     return r.parquet(folder)
 
 
+KEYS = ["id", "model_id"]
+VALUES = ["score_id", "scored_at", "score"]
+
+
 def merge_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
     latest = source.groupBy("id", "model_id").agg(F.max(F.struct("scored_at", "score_id", "score")).alias("w"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "id", "model_id", "w.score_id", "w.scored_at", "w.score", F.lit(batch_id).alias("batch_id")
-        ).write.mode("append").parquet(changes)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.append(batch.select("id", "model_id", "w.score_id", "w.scored_at", "w.score"), batch_id, changes)
 
     q = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(append)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -43,8 +46,6 @@ def merge_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
         raise q.exception()
 
 
-def current_scores(spark: SparkSession, changes: str) -> DataFrame:
+def current_scores(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
     """The keyed table: one row per (id, model_id), its latest write."""
-    c = spark.read.parquet(changes)
-    g = c.groupBy("id", "model_id").agg(F.max(F.struct("scored_at", "score_id", "score")).alias("w"))
-    return g.select("id", "model_id", "w.score_id", "w.scored_at", "w.score")
+    return changelog.current(spark, changes, KEYS, VALUES, snapshot).select(*KEYS, *VALUES)

@@ -105,3 +105,23 @@ def test_save_model_matches_sql(spark, sf001):
     from tests.oracle import assert_same
 
     assert_same(mq.save_model(spark, sf001), sf001, mq.SAVE_MODEL_SQL, tol=0.0)
+
+
+def test_compacted_reads_equal_full_reads(spark, sf001):
+    from dxspark.streaming import changelog
+
+    folder = _split_arrivals(sf001, 4, shuffle_seed=3)
+    files = sorted(os.listdir(folder))
+    staged = tempfile.mkdtemp(prefix="staged-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    for f in files[:2]:
+        os.link(os.path.join(folder, f), os.path.join(staged, f))
+    st.dedup_stream(st.read_stream(spark, staged, table=None, max_files=1), f"{out}/changes", f"{out}/ck")
+    changelog.compact(spark, f"{out}/changes", f"{out}/snap", st.DEDUP_KEYS, st.DEDUP_VALUES)
+    for f in files[2:]:
+        os.link(os.path.join(folder, f), os.path.join(staged, f))
+    st.dedup_stream(st.read_stream(spark, staged, table=None, max_files=1), f"{out}/changes", f"{out}/ck")
+    full = sorted(tuple(r) for r in st.current_records(spark, f"{out}/changes").collect())
+    snap = sorted(tuple(r) for r in st.current_records(spark, f"{out}/changes", f"{out}/snap").collect())
+    assert full == snap
+    assert len(full) == bf.table(sf001, "arrivals")["id"].nunique()
