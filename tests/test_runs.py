@@ -1,6 +1,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dxspark.operators.early_stopping import StoppingRules, replay
 from dxspark.plans import runs as q
@@ -112,3 +114,31 @@ def test_restore_and_summary_agree(spark, sf001):
 def test_replay_jobs_match_sql(spark, request, which, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), d, sql)
+
+
+_losses = st.lists(
+    st.one_of(st.floats(0.0, 1.0), st.sampled_from([float("nan"), float("inf"), 0.5, 0.2, 0.14, 0.1])),
+    min_size=1,
+    max_size=120,
+)
+_settings = st.fixed_dictionaries(
+    {
+        "patience": st.integers(1, 8),
+        "min_improvement": st.sampled_from([0.0, 0.001, 0.005, 0.05]),
+        "min_epochs": st.integers(0, 30),
+        "performance_threshold": st.sampled_from([0.1, 0.25, 0.4]),
+        "excellence_threshold": st.sampled_from([0.05, 0.15]),
+        "max_tiny_improvements": st.integers(1, 12),
+        "absolute_max_epochs": st.integers(1, 100),
+    }
+)
+
+
+@settings(max_examples=400, deadline=None)
+@given(losses=_losses, s=_settings)
+def test_rules_match_rule_text_on_random_traces(losses, s):
+    trace = list(enumerate(losses))
+    e, why, best, restored = _reference_replay(trace, s)
+    out = replay(range(len(losses)), losses, StoppingRules.of(**s))
+    assert (out["stop_epoch"], out["stop_reason"], out["restored_epoch"]) == (e, why, restored)
+    assert out["best_val_loss"] == best or (math.isinf(best) and math.isinf(out["best_val_loss"]))
