@@ -110,8 +110,11 @@ def _prefix(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start[i]:end[i]]``; spans ascend and do not overlap."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, spread: bool = True) -> np.ndarray:
+    """64-bit hashes of ``data[start[i]:end[i]]``; spans ascend and do not overlap.
+
+    Without ``spread`` they are those of `hash_parts` and `raw_windows`.
+    """
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):
@@ -121,7 +124,25 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
         a, b = start[i:j] - base, end[i:j] - base
         out[i:j] = (sums[b] - sums[a]) * _powers(0)[1][a] + (b - a).astype(np.uint64)
         i = j
-    return mix(out)
+    return mix(out) if spread else out
+
+
+def hash_parts(rows: np.ndarray, i: int, j: int, sums: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Unspread hashes of bytes i to j - 1 of each row, and sums to pass on for other parts of the same rows."""
+    up, down = _powers(rows.shape[1] + 1)
+    if sums is None:
+        sums = np.zeros((rows.shape[1] + 1, len(rows)), np.uint64)
+        np.cumsum((_CODES[rows] * up[: rows.shape[1]]).T, axis=0, out=sums[1:])
+    return (sums[j] - sums[i]) * down[i] + np.uint64(j - i), sums
+
+
+def raw_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """Unspread hashes of every ``width`` successive bytes, for data of a few blocks at most."""
+    if len(data) < width:
+        return np.zeros(0, np.uint64)
+    sums = _prefix(data)
+    n = len(sums) - width
+    return (sums[width:] - sums[:n]) * _powers(0)[1][:n] + np.uint64(width)
 
 
 def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
