@@ -24,8 +24,8 @@ from dxspark.llm import ordering, simple8b
 from dxspark.llm import text as tx
 from dxspark.llm.tokens import Encoder
 
-SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("ids", pa.binary())])
-SEGMENT_SQL = "part int, segment int, doc_id array<long>, n_tokens array<long>, n_ids long, ids binary"
+SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("before", pa.int64()), ("n_ids", pa.int64()), ("ids", pa.binary())])
+SEGMENT_SQL = "part int, segment int, doc_id array<long>, n_tokens array<long>, before long, n_ids long, ids binary"
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, segment_ids: int = 1 << 20) -> None:
@@ -36,13 +36,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, segmen
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.shared(tokenizer)
-        part = number = held = 0
+        part = number = before = held = 0
         doc_ids: list = []
         sizes: list[np.ndarray] = []
         ids: list[np.ndarray] = []
 
         def segment() -> pa.RecordBatch:
-            row = {"part": part, "segment": number, "doc_id": doc_ids, "n_tokens": np.concatenate(sizes).tolist(), "n_ids": held, "ids": simple8b.pack(np.concatenate(ids))}
+            row = {"part": part, "segment": number, "doc_id": doc_ids, "n_tokens": np.concatenate(sizes).tolist(), "before": before, "n_ids": held, "ids": simple8b.pack(np.concatenate(ids))}
             return pa.RecordBatch.from_pylist([row], schema=SEGMENT)
 
         for rows in batches:
@@ -55,7 +55,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, segmen
                 held += len(some)
                 if held >= segment_ids:
                     yield segment()
-                    number, held, doc_ids, sizes, ids = number + 1, 0, [], [], []
+                    number, before, held, doc_ids, sizes, ids = number + 1, before + held, 0, [], [], []
         if doc_ids:
             yield segment()
 
@@ -71,10 +71,8 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(SEGMENT_SQL).parquet(path)
     # One row per range, of which there are as many as files.
     totals = rows.groupBy("part").agg(F.sum("n_ids").alias("held"))
-    before = totals.select("part", F.coalesce(F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
-    within = rows.select("part", "segment", F.coalesce(F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("inside"))
-    begins = within.join(before, "part").select("part", "segment", (F.col("base") + F.col("inside")).alias("begin"))
-    return rows.join(begins, ["part", "segment"])
+    earlier = totals.select("part", F.coalesce(F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
+    return rows.join(F.broadcast(earlier), "part").withColumn("begin", F.col("base") + F.col("before"))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
