@@ -84,7 +84,7 @@ def prepare_records(
     spark = raw.sparkSession
     features = list(features) if features is not None else feature_names()
     records.write_routed(raw, f"{out_dir}/routed", features)
-    r = spark.read.parquet(f"{out_dir}/routed")
+    r = records.read_routed(spark, f"{out_dir}/routed", raw)
     r.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").parquet(
         f"{out_dir}/report"
     )

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dxspark.functions.features import all_numbers
 from dxspark.functions.labels import encode_label
@@ -73,22 +74,21 @@ REASONS = ["unmapped_label", "missing_feature", "conflicting_id", "duplicate"]
 def quarantine(raw: DataFrame, features: Sequence[str] | None = None, diagnosis: str = "diagnosis") -> DataFrame:
     """Every raw row with the first rejection reason that applies, null for a clean row.
 
-    Of k equal rows one passes and k - 1 are 'duplicate'.  Rows are tagged
-    with a per-scan id; the smallest tag of each group of copies passes.  The
-    group statistics are aggregates joined back on the whole row and on id,
-    so no group is ever gathered into one task (AQE splits a skewed join).
+    Of k equal rows one passes and k - 1 are 'duplicate'.  One aggregate per id
+    decides: its rows disagree if its smallest and largest differ, and if they
+    agree, the one with the smallest per-scan tag passes.
     """
     features = list(features) if features is not None else feature_names()
     cols = raw.columns
-    tagged = raw.withColumn("_tag", F.monotonically_increasing_id()).withColumn("_row", F.struct(*cols))
-    groups = tagged.groupBy("_row").agg(F.min("_tag").alias("_first"))
-    variants = groups.groupBy(F.col("_row.id").alias("_vid")).agg(F.count(F.lit(1)).alias("_variants"))
-    j = tagged.join(groups, "_row").join(variants, F.col("id").eqNullSafe(F.col("_vid")))
+    tagged = raw.withColumn("_tag", F.monotonically_increasing_id())
+    row = F.struct(*cols)
+    ids = tagged.groupBy(F.col("id").alias("_of")).agg((~F.min(row).eqNullSafe(F.max(row))).alias("_differ"), F.min("_tag").alias("_first"))
+    j = tagged.join(ids, F.col("id").eqNullSafe(F.col("_of")))
     lab = encode_label(F.col(diagnosis))
     reason = (
         F.when(lab.isNull(), F.lit("unmapped_label"))
         .when(~all_numbers(features), F.lit("missing_feature"))
-        .when(F.col("_variants") > 1, F.lit("conflicting_id"))
+        .when(F.col("_differ"), F.lit("conflicting_id"))
         .when(F.col("_tag") != F.col("_first"), F.lit("duplicate"))
     )
     return j.select(*cols, reason.alias("reason"))
@@ -100,3 +100,9 @@ def write_routed(raw: DataFrame, path: str, features: Sequence[str] | None = Non
     routed = quarantine(raw, features)
     route = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     routed.withColumn("route", route).write.mode("errorifexists").partitionBy("route").parquet(path)
+
+
+def read_routed(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
+    """The routed rows of a table like ``raw``, also if there are none."""
+    extra = [T.StructField("reason", T.StringType()), T.StructField("route", T.StringType())]
+    return spark.read.schema(T.StructType([*raw.schema.fields, *extra])).parquet(path)

@@ -129,12 +129,14 @@ def tune_threshold(
     scored = _labelled_scored(spark, data_dir, model_id, DEFAULT_THRESHOLD).withColumn("model_id", F.lit(model_id))
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     ok = spark.read.parquet(f"{out_dir}/scored").where(F.col("score").isNotNull())
-    sw = ev.sweep(ok, ths + [ev.FALLBACK_THRESHOLD])
+    spare = [] if ev.FALLBACK_THRESHOLD in ths else [ev.FALLBACK_THRESHOLD]
+    sw = ev.sweep(ok, ths + spare)
+    fallback = (ths + spare).index(ev.FALLBACK_THRESHOLD)
     listed = F.col("position") < len(ths)
     rank = F.when(listed & (F.col("objective") > 0), F.struct(F.col("objective"), -F.col("position")))
     top = F.max(rank).over(Window.partitionBy("model_id"))
     marked = sw.withColumn("_top", top).withColumn(
-        "chosen", F.when(listed, F.coalesce(rank == F.col("_top"), F.lit(False))).otherwise(F.col("_top").isNull())
+        "chosen", F.when(F.col("_top").isNull(), F.col("position") == fallback).otherwise(F.coalesce(rank == F.col("_top"), F.lit(False)))
     )
     out = marked.where(listed | F.col("_top").isNull()).select(
         F.col("model_id").cast("int"),
@@ -346,16 +348,11 @@ def save_model(
     spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, threshold: float = DEFAULT_THRESHOLD,
     root: str | None = None,
 ) -> DataFrame:
-    """Persist a model with its scaler and threshold as a bundle, then read the model table back.
-
-    The bundle is written twice to show that a second save of the same model
-    replaces the first.
-    """
+    """Persist a model with its scaler and threshold as a bundle, then read the model table back."""
     root = root or run_folder(spark, "bundles")
     models = read_table(spark, data_dir, "models").where(F.col("model_id") == model_id).drop("model_id")
     scalers = read_table(spark, data_dir, "scalers").where(F.col("model_id") == model_id).drop("model_id")
-    for _ in range(2):
-        save_bundle(spark, root, model_id, models, scalers, threshold)
+    save_bundle(spark, root, model_id, models, scalers, threshold)
     b = load_bundle(spark, root, model_id)
     return b.model.select(F.col("model_id").cast("int"), "layer", "unit", "weights", "bias")
 

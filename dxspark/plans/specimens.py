@@ -10,7 +10,7 @@ from dxspark.functions.labels import encode_label
 from dxspark.operators import records, scaling
 from dxspark.operators.split import stratified_split as split_rows
 from dxspark.schema import CLASS_WEIGHT, feature_names
-from dxspark.session import run_folder
+from dxspark.session import checkpoint_root, run_folder
 from dxspark.sources.tables import read_table
 
 FEATURES = feature_names()
@@ -97,7 +97,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or run_folder(spark, "quarantine")
     records.write_routed(_specimens(spark, data_dir), f"{out_dir}/routed", FEATURES)
-    r = spark.read.parquet(f"{out_dir}/routed")
+    r = records.read_routed(spark, f"{out_dir}/routed", _specimens(spark, data_dir))
     r.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists").parquet(
         f"{out_dir}/reason_counts"
     )
@@ -128,6 +128,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Clean records split 80/20 with exact per-class quotas, seeded and repeatable."""
+    checkpoint_root(spark)
     clean = _clean(spark, data_dir).select("id", "label").checkpoint()
     return split_rows(clean, test_size, seed).select("id", "label", "split")
 

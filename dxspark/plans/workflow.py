@@ -44,13 +44,11 @@ def read_prepared(spark: SparkSession, data_dir: str, split: str = TRAIN) -> Dat
 
 
 def write_splits_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write the prepared rows partitioned by split (twice: the second write replaces the first)
-    and report the rows read back per split."""
+    """Write the prepared rows partitioned by split and report the rows read back per split."""
     p = _prepare(spark, data_dir, "prepare")
     rows = p.table(spark)
     target = f"{p.out_dir}/splits_{fmt}"
-    for _ in range(2):
-        write_splits(rows, target, fmt)
+    write_splits(rows, target, fmt)
     return split_counts(spark, target, fmt)
 
 

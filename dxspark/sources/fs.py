@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,25 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Tables this process wrote, by qualified path; only these may be replaced.
-_WRITTEN: set[str] = set()
-
-
-def _key(spark: SparkSession, path: str) -> str:
-    p, fs = _fs(spark, path)
-    return str(fs.makeQualified(p))
+def new_version(path: str) -> str:
+    """A new folder below ``path``; names ascend with time."""
+    return f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Allow a write to ``path`` only if nothing is there or this process wrote it in this run."""
+def newest(spark: SparkSession, path: str, last: str = "") -> str | None:
+    """The newest complete version below ``path``: one whose table ``last``, written last, is complete."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return
-    if fs.isDirectory(p) and len(fs.listStatus(p)) == 0:
-        return
-    if _key(spark, path) not in _WRITTEN:
-        raise ValueError(f"refusing to replace {path}: it was not written by this run; choose a new path")
-
-
-def mark_written(spark: SparkSession, path: str) -> None:
-    _WRITTEN.add(_key(spark, path))
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("version=")), reverse=True)
+    return next((f"{path.rstrip('/')}/{n}" for n in names if exists(spark, f"{path.rstrip('/')}/{n}/{last}/_SUCCESS".replace("//_S", "/_S"))), None)

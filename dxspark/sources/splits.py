@@ -7,25 +7,25 @@ from pyspark.sql import functions as F
 
 from dxspark.functions.features import feature_vector
 from dxspark.schema import feature_names
-from dxspark.sources.fs import check_replaceable, mark_written
+from dxspark.sources.fs import new_version, newest
 
 
 def write_splits(df: DataFrame, path: str, fmt: str = "parquet", split_col: str = "split") -> None:
-    """Write the table partitioned by split, replacing output this run wrote earlier at ``path``.
+    """Write the table partitioned by split as a new version at ``path``, which readers then take.
 
-    Parquet carries the schema; CSV gets a header row.  No index column is written.
+    Older versions stay as they are.  Parquet carries the schema; CSV gets a header row.  No index column is written.
     """
-    check_replaceable(df.sparkSession, path)
-    w = df.write.mode("overwrite").partitionBy(split_col)
+    path = new_version(path)
+    w = df.write.mode("errorifexists").partitionBy(split_col)
     if fmt == "csv":
         w.option("header", "true").csv(path)
     else:
         w.parquet(path)
-    mark_written(df.sparkSession, path)
 
 
 def read_split(spark: SparkSession, path: str, split: str | None = None, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read a prepared table (one split when given; the partition filter prunes the rest)."""
+    """Read the newest version of a prepared table (one split when given; the partition filter prunes the rest)."""
+    path = newest(spark, path) or path
     r = spark.read
     if fmt == "csv":
         r = r.option("header", "true")

@@ -25,14 +25,13 @@ HOUR_MICROS = 3_600_000_000
 
 
 def read_stream(spark: SparkSession, folder: str, table: str | None = "arrivals", max_files: int | None = None) -> DataFrame:
-    """Arrivals as a stream with the declared schema: files ``<table>.parquet`` in ``folder``,
-    or every Parquet file of the folder when ``table`` is None."""
+    """Arrivals as a stream with the declared schema: the file or folder ``<table>.parquet``
+    in ``folder``, or every Parquet file of the folder when ``table`` is None."""
     r = spark.readStream.schema(ARRIVALS)
-    if table:
-        r = r.option("pathGlobFilter", f"{table}.parquet")
     if max_files:
         r = r.option("maxFilesPerTrigger", int(max_files))
-    return r.parquet(folder)
+    # As a pattern the path may name a file as well as a folder.
+    return r.parquet(f"{folder.rstrip('/')}/{table}.parque[t]" if table else folder)
 
 
 def hour_start(ts: Column) -> Column:

@@ -1,9 +1,8 @@
 import os
 
-import pytest
 
 from dxspark.session import checkpoint_root, run_folder
-from dxspark.sources.fs import check_replaceable, exists
+from dxspark.sources.fs import exists, new_version, newest
 
 
 def test_checkpoint_root_uses_the_session_setting(spark):
@@ -19,11 +18,11 @@ def test_run_folders_are_new_and_under_the_root(spark):
     assert os.path.isdir(a.replace("file:", ""))
 
 
-def test_refuses_to_replace_a_file(spark, tmp_path):
-    f = tmp_path / "data.csv"
-    f.write_text("id\n1\n")
-    assert exists(spark, str(f))
-    with pytest.raises(ValueError):
-        check_replaceable(spark, str(f))
-    assert f.read_text() == "id\n1\n"
-    check_replaceable(spark, str(tmp_path / "absent"))
+def test_only_complete_versions_are_read(spark, tmp_path):
+    root = str(tmp_path / "saves")
+    assert newest(spark, root) is None
+    first = new_version(root)
+    spark.range(1).write.parquet(first)
+    (tmp_path / "saves" / "version=99999999999999999999-cut").mkdir()
+    assert newest(spark, root).endswith(first.rsplit("/", 1)[1])
+    assert exists(spark, first)

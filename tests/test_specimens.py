@@ -55,3 +55,10 @@ def test_split_refines_large_buckets(spark):
     quota = sp.train_quotas({0: 2000, 1: 1000})
     assert sum(1 for i, s in plain.items() if s == "train" and i % 3 == 0) == quota[1]
     assert sum(1 for i, s in plain.items() if s == "train" and i % 3 != 0) == quota[0]
+
+
+def test_quarantine_of_an_empty_table(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/specimens.parquet").limit(0).write.parquet(str(tmp_path / "specimens.parquet"))
+    from dxspark.plans import specimens
+
+    assert specimens.quarantine_invalid_rows(spark, str(tmp_path)).count() == 0

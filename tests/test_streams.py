@@ -125,3 +125,13 @@ def test_compacted_reads_equal_full_reads(spark, sf001):
     snap = sorted(tuple(r) for r in st.current_records(spark, f"{out}/changes", f"{out}/snap").collect())
     assert full == snap
     assert len(full) == bf.table(sf001, "arrivals")["id"].nunique()
+
+
+def test_folder_table_streams_like_a_single_file(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/arrivals.parquet")
+    rows.repartition(4).write.parquet(str(tmp_path / "arrivals.parquet"))
+    for name, folder in (("file", sf0001), ("folder", str(tmp_path))):
+        source = st.read_stream(spark, folder).select("id", "received_at")
+        source.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / f"{name}-state")).trigger(availableNow=True).start(str(tmp_path / name)).awaitTermination()
+    one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("file", "folder"))
+    assert one.count() == rows.count() and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()

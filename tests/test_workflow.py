@@ -121,20 +121,35 @@ def test_epoch_orders_differ(spark, sf0001):
     assert any(by[0][i] != by[1][i] for i in by[0])
 
 
-def test_refuses_to_replace_foreign_output(spark, tmp_path):
-    from dxspark.sources.splits import write_splits
+def test_a_new_save_replaces_the_old_for_readers(spark, tmp_path):
+    from dxspark.sources.splits import read_split, write_splits
 
     target = tmp_path / "existing"
     target.mkdir()
-    (target / "keep.txt").write_text("not a table of this run")
-    df = spark.createDataFrame([(1, "train")], "id long, split string")
-    with pytest.raises(ValueError):
-        write_splits(df, str(target))
+    (target / "keep.txt").write_text("not a table of this library")
+    for n in (1, 2):
+        write_splits(spark.range(n).selectExpr("id", "'train' AS split"), str(target))
+        assert read_split(spark, str(target)).count() == n
     assert (target / "keep.txt").exists()
-    fresh = str(tmp_path / "fresh")
-    write_splits(df, fresh)
-    write_splits(df, fresh)
-    assert spark.read.parquet(fresh).count() == 1
+
+
+def test_early_stopped_run_resumes_to_the_same_result(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from dxspark.operators.early_stopping import StoppingRules
+    from dxspark.operators.training import FitConfig, fit, training_rows
+
+    rows = spark.range(400).select("id", (F.col("id") % 2).cast("int").alias("label"), F.array(F.col("id") % 2 * 0.6 + 0.1, F.rand(3)).alias("features"))
+    data = training_rows(rows.filter("id < 300"), rows.filter("id >= 300"), shards=1)
+    config = FitConfig(hidden_dims=[4], epochs=14, early_stopping=True, rules=StoppingRules(patience=3))
+    whole = fit(data, config, str(tmp_path / "whole"), save_every=4)
+    fit(data, config, str(tmp_path / "cut"), save_every=4, stop_after=7)
+    (tmp_path / "cut" / "state" / "epoch=000007" / "version=1" / "model").mkdir(parents=True)  # half written
+    resumed = fit(data, config, str(tmp_path / "cut"), save_every=4, resume=True)
+    data.release()
+    assert resumed.history == whole.history
+    assert (resumed.stop_reason, resumed.restored_epoch) == (whole.stop_reason, whole.restored_epoch)
+    assert all((a == b).all() for a, b in zip(resumed.net.weights, whole.net.weights))
 
 
 def test_grid_chunking_does_not_change_results(spark, sf0001):
