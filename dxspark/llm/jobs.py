@@ -73,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of sources to target weights takes."""
-    mix = mixing.plan_mix(_table(spark, data_dir).select("doc_id", "text", "source"))
+    sizes = _table(spark, data_dir).select("doc_id", "source", mixing.count_words(F.col("text")).alias("words"))
+    mix = mixing.plan_mix(sizes, size=F.col("words"))
     taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda s, draw: s + draw["words"])
     return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), F.transform("mix.draws", lambda draw: draw["shard"]).alias("shards"))
 

@@ -43,7 +43,11 @@ def targets(sizes: list[int], weights: list[float], most: float = MOST) -> list[
     return out
 
 
-def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+def count_words(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[float, ...] = WEIGHTS, size: Column | None = None) -> DataFrame:
     """``docs`` with a column ``mix`` (underscores are added if the name is taken).
 
     It holds size (the document's words), source_size, target (words that the
@@ -53,11 +57,12 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
 
     Sources ascend by code point with null last.  Null and empty texts have no
     words and are taken as often as the source is read as a whole.  The
-    same rows and seed give the same mix.
+    same rows and seed give the same mix.  ``size`` can give the words of a document, for tables
+    without texts.
     """
     spark = docs.sparkSession
     name = free_name(docs, "mix")
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size = count_words(F.col("text")) if size is None else size
     slim = docs.select("source", "doc_id", size.alias("size"))
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.count() // RANGE_ROWS + 1)
     at = lambda doc_id: F.xxhash64(F.lit(seed), doc_id)
