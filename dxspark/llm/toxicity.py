@@ -31,13 +31,13 @@ from dxspark.llm import text as tx
 from dxspark.session import checkpoint_root
 
 WIDTHS = (5, 7)
-EXAMPLES = 16_000
+EXAMPLES = 4_000
 #: Terms that are kept, at most.
 TERMS = 1_000
 #: Least likelihood ratio of a kept term: chance gives one in a billion terms so much.
 LEAST_RATIO = 37.0
 NEAREST = 15
-BLOCK = 64
+BLOCK = 128
 
 _FOLD = np.where(tx.BLANK, np.uint8(32), tx.LOWER)
 
@@ -90,11 +90,10 @@ class Index:
         self.ids, self.toxic = ids[rank], toxic[rank].astype(float)
         self.blocks = -(-len(ids) // BLOCK)
         block, slot = np.divmod(place[owner], BLOCK)
-        order = np.lexsort((slot, block, term))
-        self.slot, self.weight = slot[order], weight[order]
-        self.upto = np.searchsorted((term * self.blocks + block)[order], np.arange(n_terms * self.blocks + 1)).reshape(-1)
-        self.most = np.zeros((n_terms, self.blocks))
-        np.maximum.at(self.most, (term, block), weight)
+        # A term's postings in a block are a row, with zeros for examples without it.
+        self.postings = np.zeros((self.blocks, n_terms, BLOCK), np.float32)
+        self.postings[block, term, slot] = weight
+        self.most = self.postings.max(axis=2).T.astype(float)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, nearest first and by place on ties."""
@@ -103,11 +102,7 @@ class Index:
         for block in np.argsort(-bound, kind="stable"):
             if bound[block] <= 0 or len(found) == k and bound[block] < found[-1] - 1e-12:
                 break
-            cosine = np.zeros(BLOCK)
-            for t, w in zip(terms * self.blocks + block, weights):
-                a, b = self.upto[t], self.upto[t + 1]
-                if a < b:
-                    cosine[self.slot[a:b]] += w * self.weight[a:b]
+            cosine = weights @ self.postings[block, terms]
             some = np.flatnonzero(cosine)
             places = block * BLOCK + some
             keep = places != without
