@@ -178,8 +178,8 @@ def collect_models(
     return {mid: Network.from_rows(rows) for mid, rows in sorted(nets.items())}
 
 
-def batch_gradients(net: Network, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[list, list, float]:
-    """Summed gradients of sum_i w_i * -ln p_i[y_i] (unclipped) for a batch."""
+def batch_gradients(net: Network, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[list, list, np.ndarray]:
+    """Gradients of sum_i w_i * -ln p_i[y_i] (unclipped) for a batch, and each p_i[y_i]."""
     acts, zs = [x], []
     a = x
     last = len(net.weights) - 1
@@ -196,7 +196,6 @@ def batch_gradients(net: Network, x: np.ndarray, y: np.ndarray, w: np.ndarray) -
     p = acts[-1]
     onehot = np.zeros_like(p)
     onehot[np.arange(len(y)), y] = 1.0
-    loss = float(np.sum(w * -np.log(p[np.arange(len(y)), y])))
     delta = (p - onehot) * w[:, None]
     gw, gb = [None] * len(net.weights), [None] * len(net.weights)
     for j in range(last, -1, -1):
@@ -204,7 +203,7 @@ def batch_gradients(net: Network, x: np.ndarray, y: np.ndarray, w: np.ndarray) -
         gb[j] = delta.sum(axis=0)
         if j > 0:
             delta = (delta @ net.weights[j].T) * (zs[j - 1] > 0)
-    return gw, gb, loss
+    return gw, gb, p[np.arange(len(y)), y]
 
 
 def forward_by_join(x_long: DataFrame, models: DataFrame) -> DataFrame:

@@ -74,12 +74,16 @@ def validate_model(spark: SparkSession, data_dir: str, eps: float = EPS) -> Data
     )
 
 
-def _labelled_scored(spark: SparkSession, data_dir: str, model_id: int, threshold: float) -> DataFrame:
+def _labelled_scored(spark: SparkSession, data_dir: str, model_id: int, threshold: float, bundles: str | None) -> DataFrame:
     """Distinct raw rows with a mapped label, scored by one model (score null when unscorable)."""
     s = read_table(spark, data_dir, "specimens")
     rows = s.where(encode_label("diagnosis").isNotNull()).distinct()
     rows = rows.select("id", encode_label("diagnosis").alias("label"), *FEATURES)
-    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
+    if bundles:
+        saved = load_bundle(spark, bundles, model_id)
+        net, scaler = load_bundles(saved.model, saved.scaler)[model_id]
+    else:
+        net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
     return score(rows, net, scaler, threshold, keep=["id", "label"], model_id=model_id)
 
 
@@ -90,14 +94,16 @@ def evaluate_model(
     threshold: float = DEFAULT_THRESHOLD,
     sample_size: int = 50,
     out_dir: str | None = None,
+    bundles: str | None = None,
 ) -> DataFrame:
     """Confusion counts, rates, loss and quality flags of a saved model at a threshold.
 
     The model's layer widths are validated before scoring; the metrics row and a
-    sample report of the first rows by id are written under ``out_dir``.
+    sample report of the first rows by id are written under ``out_dir``.  The model
+    comes from the folder ``bundles`` of saved bundles, or else from the tables.
     """
     out_dir = out_dir or run_folder(spark, "evaluate")
-    scored = _labelled_scored(spark, data_dir, model_id, threshold).withColumn("model_id", F.lit(model_id))
+    scored = _labelled_scored(spark, data_dir, model_id, threshold, bundles).withColumn("model_id", F.lit(model_id))
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
     ok = scored.where(F.col("score").isNotNull())
@@ -122,11 +128,15 @@ def tune_threshold(
     thresholds=None,
     sample_size: int = 50,
     out_dir: str | None = None,
+    bundles: str | None = None,
 ) -> DataFrame:
-    """Sweep candidate thresholds on one scoring pass, choose the best and evaluate at it."""
+    """Sweep candidate thresholds on one scoring pass, choose the best and evaluate at it.
+
+    The model comes from the folder ``bundles`` of saved bundles, or else from the tables.
+    """
     ths = list(thresholds or DEFAULT_THRESHOLDS)
     out_dir = out_dir or run_folder(spark, "tune")
-    scored = _labelled_scored(spark, data_dir, model_id, DEFAULT_THRESHOLD).withColumn("model_id", F.lit(model_id))
+    scored = _labelled_scored(spark, data_dir, model_id, DEFAULT_THRESHOLD, bundles).withColumn("model_id", F.lit(model_id))
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     ok = spark.read.parquet(f"{out_dir}/scored").where(F.col("score").isNotNull())
     spare = [] if ev.FALLBACK_THRESHOLD in ths else [ev.FALLBACK_THRESHOLD]

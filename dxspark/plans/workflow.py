@@ -6,6 +6,8 @@ directory and returns what it reports.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,15 @@ from dxspark.operators.split import TRAIN, VALID
 from dxspark.operators.training import FitConfig, fit, fit_many, history_frame, run_epoch, training_rows, epoch_order
 from dxspark.schema import DEFAULT_THRESHOLDS, feature_names
 from dxspark.session import run_folder, ship_package
-from dxspark.sources.bundle import save_bundle
+from dxspark.sources.bundle import Bundle, load_bundle, save_bundle
 from dxspark.sources.splits import as_vectors, read_split, split_counts, write_splits
 from dxspark.sources.tables import read_table
 
 FEATURES = feature_names()
 
 
-def _prepare(spark: SparkSession, data_dir: str, job: str, fit_on: str = "all") -> Prepared:
-    out = run_folder(spark, job)
+def _prepare(spark: SparkSession, data_dir: str, job: str, fit_on: str = "all", out_dir: str | None = None) -> Prepared:
+    out = out_dir or run_folder(spark, job)
     return prepare_records(read_table(spark, data_dir, "specimens"), out, FEATURES, fit_on=fit_on)
 
 
@@ -67,30 +69,50 @@ def _rows(spark: SparkSession, p: Prepared):
     return training_rows(train, valid)
 
 
-def _save_result(spark: SparkSession, p: Prepared, net: Network, threshold: float, model_id: int = 0) -> str:
-    return save_bundle(spark, f"{p.out_dir}/bundles", model_id, net.to_df(spark), p.scaler.to_df(spark), threshold)
+def _save_result(spark: SparkSession, p: Prepared, net: Network, threshold: float, model_id: int = 0) -> Bundle:
+    save_bundle(spark, f"{p.out_dir}/bundles", model_id, net.to_df(spark), p.scaler.to_df(spark), threshold)
+    return load_bundle(spark, f"{p.out_dir}/bundles", model_id)
+
+
+def _config(epochs: int, early_stopping: bool, settings: dict) -> FitConfig:
+    """Training settings by name; ``rules`` may be a mapping of stopping settings."""
+    rules = settings.get("rules")
+    if isinstance(rules, Mapping):
+        settings = {**settings, "rules": StoppingRules.of(**rules)}
+    return FitConfig(epochs=epochs, early_stopping=early_stopping, **settings)
+
 
+def train_model(spark: SparkSession, data_dir: str, epochs: int = 100, out_dir: str | None = None, **settings) -> DataFrame:
+    """Train a class-weighted 30-32-16-2 network for a fixed number of epochs and save it.
 
-def train_model(spark: SparkSession, data_dir: str, epochs: int = 100) -> DataFrame:
-    """Train a class-weighted 30-32-16-2 network for a fixed number of epochs and save it."""
-    p = _prepare(spark, data_dir, "train")
+    Other ``settings`` are those of `FitConfig`, such as ``hidden_dims``,
+    ``learning_rate`` or ``batch_size``.  The model is saved as bundle 0 in
+    ``<out_dir>/bundles``, which `evaluate_model` and `tune_threshold` can read.
+    """
+    config = _config(epochs, False, settings)
+    p = _prepare(spark, data_dir, "train", out_dir=out_dir)
     data = _rows(spark, p)
     try:
-        res = fit(data, FitConfig(epochs=epochs), f"{p.out_dir}/run")
+        res = fit(data, config, f"{p.out_dir}/run")
     finally:
         data.release()
     history_frame(spark, res).write.mode("errorifexists").parquet(f"{p.out_dir}/history")
-    path = _save_result(spark, p, res.net, 0.4)
-    return spark.read.parquet(f"{path}/model").select("layer", "unit", "weights", "bias")
+    return _save_result(spark, p, res.net, 0.4).model.select("layer", "unit", "weights", "bias")
 
 
-def train_with_early_stopping(spark: SparkSession, data_dir: str, epochs: int = 1000) -> DataFrame:
+def train_with_early_stopping(
+    spark: SparkSession, data_dir: str, epochs: int = 1000, out_dir: str | None = None, **settings
+) -> DataFrame:
     """Train with the early-stopping rules, restore the last significantly better epoch,
-    and return the per-epoch history with the stop reason and the restored epoch."""
-    p = _prepare(spark, data_dir, "train_es")
+    and return the per-epoch history with the stop reason and the restored epoch.
+
+    ``out_dir`` and ``settings`` are those of `train_model`; ``rules`` holds stopping settings by name.
+    """
+    config = _config(epochs, True, settings)
+    p = _prepare(spark, data_dir, "train_es", out_dir=out_dir)
     data = _rows(spark, p)
     try:
-        res = fit(data, FitConfig(epochs=epochs, early_stopping=True), f"{p.out_dir}/run")
+        res = fit(data, config, f"{p.out_dir}/run")
     finally:
         data.release()
     hist = history_frame(spark, res)

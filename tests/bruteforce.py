@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pandas as pd
 
 
@@ -50,3 +51,24 @@ def forward(model, values):
 
 def label(d):
     return {"B": 0, "M": 1}.get(d) if isinstance(d, str) else None
+
+
+def sequential_sgd(weights, biases, x, y, order, rate, class_weight):
+    """Train a ReLU/softmax network in place, row by row; returns the summed weighted loss."""
+    total = 0.0
+    for i in order:
+        acts = [x[i]]
+        for w, b in zip(weights[:-1], biases[:-1]):
+            acts.append(np.maximum(acts[-1] @ w + b, 0.0))
+        z = acts[-1] @ weights[-1] + biases[-1]
+        p = np.exp(z - z.max())
+        p /= p.sum()
+        share = class_weight if y[i] == 1 else 1.0
+        total -= share * math.log(min(max(p[y[i]], 1e-15), 1 - 1e-15))
+        error = share * (p - np.eye(2)[y[i]])
+        for j in reversed(range(len(weights))):
+            below = (weights[j] @ error) * (acts[j] > 0)
+            weights[j] -= rate * np.outer(acts[j], error)
+            biases[j] -= rate * error
+            error = below
+    return total

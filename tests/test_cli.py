@@ -23,3 +23,9 @@ def test_run_command_writes_parquet(spark, sf0001, tmp_path):
 
 def test_unknown_job(capsys):
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_jobs_take_their_parameters(spark, sf0001, tmp_path):
+    target = str(tmp_path / "sweep")
+    assert main(["run", "tune_threshold", sf0001, "--set", "model_id=2", "--set", "thresholds=[0.2,0.6]", "--out", target]) == 0
+    assert {(r["model_id"], r["threshold"]) for r in spark.read.parquet(target).collect()} == {(2, 0.2), (2, 0.6)}

@@ -135,8 +135,8 @@ def test_hand_worked_gradient():
     net = Network([np.array([[1.0, -1.0], [0.0, 1.0]]), np.eye(2), np.eye(2)], [np.zeros(2)] * 3)
     p = net.forward(np.array([[1.0, 0.0]]))
     assert np.allclose(p, [[0.731059, 0.268941]], atol=1e-6)
-    gw, gb, loss = batch_gradients(net, np.array([[1.0, 0.0]]), np.array([1]), np.array([2.0]))
-    assert math.isclose(loss, 2.626523, rel_tol=1e-6)
+    gw, gb, own = batch_gradients(net, np.array([[1.0, 0.0]]), np.array([1]), np.array([2.0]))
+    assert math.isclose(2 * -math.log(own[0]), 2.626523, rel_tol=1e-6)
     g = 1.462117
     assert np.allclose(gw[2], [[g, -g], [0, 0]], atol=1e-6)
     assert np.allclose(gb[2], [g, -g], atol=1e-6)
@@ -159,8 +159,7 @@ def test_gradients_match_finite_differences():
         up, dn = flat.copy(), flat.copy()
         up[i] += h
         dn[i] -= h
-        lu = batch_gradients(net.with_flat(up), x, y, w)[2]
-        ld = batch_gradients(net.with_flat(dn), x, y, w)[2]
+        lu, ld = (w @ -np.log(net.with_flat(v).forward(x)[np.arange(len(y)), y]) for v in (up, dn))
         assert math.isclose(analytic[i], (lu - ld) / (2 * h), rel_tol=1e-4, abs_tol=1e-6)
 
 

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from dxspark.plans import workflow as q
+from tests import bruteforce as bf
 from tests.oracle import assert_same
 
 CASES = [
@@ -91,7 +92,7 @@ def test_one_shard_is_sequential_sgd(spark, sf0001):
     import numpy as np
 
     from dxspark.operators.network import he_init
-    from dxspark.operators.training import FitConfig, epoch_order, run_epoch, sgd_pass, training_rows
+    from dxspark.operators.training import FitConfig, epoch_order, run_epoch, training_rows
     from dxspark.sources.splits import as_vectors
 
     p = q._prepare(spark, sf0001, "one_shard")
@@ -99,7 +100,7 @@ def test_one_shard_is_sequential_sgd(spark, sf0001):
     data = training_rows(as_vectors(t), as_vectors(t.limit(0)), shards=1)
     try:
         net = he_init([30, 32, 16, 2], 42)
-        new, losses = run_epoch(data, {0: net}, {0: FitConfig()}, 3)
+        new, losses = run_epoch(data, {0: net}, {0: FitConfig(batch_size=1)}, 3)
         rows = data.train.orderBy("id").toPandas()
     finally:
         data.release()
@@ -107,7 +108,7 @@ def test_one_shard_is_sequential_sgd(spark, sf0001):
     x = np.stack(rows["features"].to_numpy())
     y = rows["label"].to_numpy()
     ref = net.copy()
-    loss = sgd_pass(ref, x, y, epoch_order(ids, 42, 3), 0.001, 2.0, 1e-15)
+    loss = bf.sequential_sgd(ref.weights, ref.biases, x, y, epoch_order(ids, 42, 3), 0.001, 2.0)
     assert np.allclose(ref.flat(), new[0].flat(), rtol=0, atol=1e-12)
     assert math.isclose(loss / len(ids), losses[0], rel_tol=1e-12)
 
@@ -157,3 +158,16 @@ def test_grid_chunking_does_not_change_results(spark, sf0001):
     all_ = sorted(tuple(r) for r in q.train_run_grid(spark, sf0001).collect())
     assert one == all_
     assert sorted(r[-1] for r in all_) == list(range(1, len(all_) + 1))
+
+
+def test_train_save_and_evaluate_through_jobs(spark, sf0001, tmp_path):
+    from dxspark.plans import models
+
+    out = str(tmp_path / "run")
+    model = q.train_model(spark, sf0001, epochs=20, out_dir=out, hidden_dims=[8], learning_rate=0.01, batch_size=8).collect()
+    assert sorted({(r["layer"], len(r["weights"])) for r in model}) == [(0, 30), (1, 8)]
+    bundles = f"{out}/bundles"
+    swept = models.tune_threshold(spark, sf0001, 0, bundles=bundles).where("chosen").first()
+    report = models.evaluate_model(spark, sf0001, 0, swept["threshold"], bundles=bundles).first()
+    assert (report["tp"], report["fp"], report["fn"], report["tn"]) == (swept["tp"], swept["fp"], swept["fn"], swept["tn"])
+    assert report["accuracy"] > 0.8
