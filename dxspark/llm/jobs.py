@@ -80,8 +80,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Probability of every document under a subword lattice learned from four fifths of them."""
-    docs = _table(spark, data_dir).select("doc_id", "text", F.coalesce(_fold(1), F.lit(False)).alias("held_out"))
+    """Probability of every document under subword lattices learned from four fifths of them."""
+    docs = _table(spark, data_dir).select("doc_id", "text", "lang", F.coalesce(_fold(1), F.lit(False)).alias("held_out"))
     return lattice_lm.score_documents(docs, _vocabulary(tokenizers, "byte_bpe_50k.tiktoken"))
 
 
