@@ -39,8 +39,8 @@ def stream_hourly_positive_rate(
     """Per UTC hour of measurement: records, scored, positives and the positive rate."""
     out = run_folder(spark, "stream_hourly")
     net, scaler = _bundle(spark, data_dir, model_id)
-    st.hourly_stream(st.read_stream(spark, data_dir, max_files=max_files), net, scaler, f"{out}/windows", f"{out}/checkpoint")
-    return st.current_windows(spark, f"{out}/windows")
+    st.hourly_stream(st.read_stream(spark, data_dir, max_files=max_files), net, scaler, f"{out}/changes", f"{out}/checkpoint")
+    return st.current_windows(spark, f"{out}/changes")
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.

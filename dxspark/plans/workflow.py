@@ -19,9 +19,10 @@ from dxspark.operators.prepare import Prepared, prepare_records
 from dxspark.operators.scoring import load_bundles, probabilities_long
 from dxspark.operators.split import TRAIN, VALID
 from dxspark.operators.training import FitConfig, fit, fit_many, history_frame, run_epoch, training_rows, epoch_order
-from dxspark.schema import DEFAULT_THRESHOLDS, feature_names
+from dxspark.schema import DEFAULT_THRESHOLDS, N_FEATURES, feature_names
 from dxspark.session import run_folder, ship_package
 from dxspark.sources.bundle import Bundle, load_bundle, save_bundle
+from dxspark.sources.raw_csv import read_raw
 from dxspark.sources.splits import as_vectors, read_split, split_counts, write_splits
 from dxspark.sources.tables import read_table
 
@@ -39,6 +40,26 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.table(spark).select("id", "label", "split", *FEATURES)
 
 
+def prepare_csv(
+    spark: SparkSession,
+    data_dir: str,
+    files: str = "*.csv",
+    n_features: int = N_FEATURES,
+    test_size: float = 0.2,
+    seed: int = 42,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Raw CSV files without a header in ``data_dir`` to the prepared table, as `prepare_dataset` makes it.
+
+    Each line holds an id, a diagnosis and ``n_features`` measurements.
+    ``test_size`` is the share of rows for validation.
+    """
+    features = feature_names(n_features)
+    raw = read_raw(spark, f"{data_dir.rstrip('/')}/{files}", n_features)
+    p = prepare_records(raw, out_dir or run_folder(spark, "prepare_csv"), features, test_size, seed)
+    return p.table(spark).select("id", "label", "split", *features)
+
+
 def read_prepared(spark: SparkSession, data_dir: str, split: str = TRAIN) -> DataFrame:
     """One prepared split read back as id, label and the feature vector."""
     p = _prepare(spark, data_dir, "prepare")

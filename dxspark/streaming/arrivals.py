@@ -7,13 +7,9 @@ tables written per micro-batch id, so a replayed batch adds nothing new.
 
 from __future__ import annotations
 
-import uuid
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dxspark.operators.network import Network
 from dxspark.operators.scaling import Scaler
@@ -68,6 +64,7 @@ def score_stream(
 
 DEDUP_KEYS = ["id"]
 DEDUP_VALUES = ["site", "measured_at", "received_at", "deliveries"]
+DEDUP_SCHEMA = "id long, site string, measured_at timestamp, received_at timestamp, deliveries long, batch_id long"
 
 
 def dedup_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
@@ -97,75 +94,42 @@ def dedup_stream(source: DataFrame, changes: str, checkpoint: str) -> None:
 
 def current_records(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
     """One row per id: its latest change (optionally starting from a compacted snapshot)."""
-    return changelog.current(spark, changes, DEDUP_KEYS, DEDUP_VALUES, snapshot)
-
-
-DELTA_SCHEMA = "window long, d_records long, d_scored long, d_positives long"
-STATE_SCHEMA = "received long, window long, scored long, positive long"
-
-
-def _earliest_delta(key, frames, state):
-    """Per id: when a delivery earlier than the kept one arrives, move its contribution."""
-    best = None
-    for pdf in frames:
-        rec = pdf["received"].to_numpy()
-        if len(rec) == 0:
-            continue
-        i = int(rec.argmin())
-        if best is None or rec[i] < best[0]:
-            best = (int(rec[i]), int(pdf["window"].iat[i]), int(pdf["scored"].iat[i]), int(pdf["positive"].iat[i]))
-    if best is None:
-        return
-    if state.exists:
-        old = state.get
-        if old[0] <= best[0]:
-            return
-        out = {"window": [old[1], best[1]], "d_records": [-1, 1], "d_scored": [-old[2], best[2]],
-               "d_positives": [-old[3], best[3]]}
-    else:
-        out = {"window": [best[1]], "d_records": [1], "d_scored": [best[2]], "d_positives": [best[3]]}
-    state.update(best)
-    yield pd.DataFrame(out)
+    return changelog.current(spark, changes, DEDUP_KEYS, DEDUP_VALUES, snapshot, DEDUP_SCHEMA)
+
+
+HOURLY_VALUES = ["window_start", "scored", "positive"]
+HOURLY_SCHEMA = "id long, window_start timestamp, scored boolean, positive boolean, batch_id long"
 
 
 def hourly_stream(
     source: DataFrame,
     net: Network,
     scaler: Scaler,
-    windows: str,
+    changes: str,
     checkpoint: str,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> None:
-    """Records, scored and positives per UTC hour of measurement, late deliveries included.
+    """Keep, per id, the hour of measurement and the outcome of its earliest delivery.
 
-    Deliveries are scored statelessly; a keyed state per id keeps the earliest
-    delivery and emits +/- corrections when an earlier one arrives, and a
-    streaming aggregate sums them per hour.  The hourly table (bounded by the
-    time span, not the data) is written whole for every micro-batch.
+    Deliveries are scored statelessly; the state store keeps the earliest per
+    id, so one that arrives late takes the place of a later one.  Each
+    micro-batch appends the ids it changed to the changelog ``changes``;
+    :func:`current_windows` counts them per hour.
     """
     s = score(source, net, scaler, threshold, keep=["id", "measured_at", "received_at"], model_id=0)
-    keyed = s.select(
-        "id",
-        F.unix_micros("received_at").alias("received"),
-        F.unix_micros(hour_start(F.col("measured_at"))).alias("window"),
-        F.col("score").isNotNull().cast("long").alias("scored"),
-        F.coalesce(F.col("prediction"), F.lit(0)).cast("long").alias("positive"),
-    )
-    from dxspark.session import ship_package
-
-    ship_package(source.sparkSession)
-    deltas = keyed.groupBy("id").applyInPandasWithState(
-        _earliest_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    agg = deltas.groupBy(F.timestamp_micros("window").alias("window_start")).agg(
-        F.sum("d_records").alias("records"), F.sum("d_scored").alias("scored"), F.sum("d_positives").alias("positives")
+    outcome = F.struct(
+        "received_at",
+        hour_start(F.col("measured_at")).alias("window_start"),
+        F.col("score").isNotNull().alias("scored"),
+        F.coalesce(F.col("prediction") == 1, F.lit(False)).alias("positive"),
     )
+    first = s.select("id", outcome.alias("delivery")).groupBy("id").agg(F.min("delivery").alias("first"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("errorifexists").parquet(f"{windows}/batch={batch_id:09d}-{uuid.uuid4().hex}")
+        changelog.append(batch.select("id", *[f"first.{c}" for c in HOURLY_VALUES]), batch_id, changes)
 
     q = (
-        agg.writeStream.outputMode("complete")
+        first.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -174,22 +138,10 @@ def hourly_stream(
     _run(q)
 
 
-def current_windows(spark: SparkSession, windows: str) -> DataFrame:
-    """The hourly table as of the latest completed micro-batch."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(windows)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    latest = f"{windows}/{done[-1]}"
-    w = spark.read.parquet(latest).where(F.col("records") > 0)
-    return w.select(
-        "window_start",
-        "records",
-        "scored",
-        "positives",
-        F.try_divide(F.col("positives").cast("double"), F.col("scored").cast("double")).alias("positive_rate"),
+def current_windows(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
+    """Records, scored, positives and positive rate per UTC hour of measurement, late deliveries included."""
+    records = changelog.current(spark, changes, ["id"], HOURLY_VALUES, snapshot, HOURLY_SCHEMA)
+    hours = records.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("scored").alias("scored"), F.count_if("positive").alias("positives")
     )
+    return hours.withColumn("positive_rate", F.try_divide(F.col("positives").cast("double"), F.col("scored").cast("double")))

@@ -27,10 +27,18 @@ def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
 
 
 def current(
-    spark: SparkSession, changes: str, keys: Sequence[str], values: Sequence[str], snapshot: str | None = None
+    spark: SparkSession,
+    changes: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Latest row per key: from the changelog alone, or from a snapshot plus the batches after it."""
-    log = spark.read.parquet(changes)
+    """Latest row per key: from the changelog alone, or from a snapshot plus the batches after it.
+
+    With ``schema`` (batch_id included) a changelog without rows can be read too.
+    """
+    log = (spark.read.schema(schema) if schema else spark.read).parquet(changes)
     if snapshot is None:
         return _latest(log, keys, values).drop("batch_id")
     through = _through(spark, snapshot)

@@ -21,6 +21,17 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, d), d, sql)
 
 
+def test_csv_files_prepare_like_the_table(spark, sf0001, tmp_path):
+    from dxspark.sources.raw_csv import write_raw
+    from dxspark.sources.tables import read_table
+
+    write_raw(read_table(spark, sf0001, "specimens"), str(tmp_path / "raw"))
+    got = q.prepare_csv(spark, str(tmp_path / "raw")).toPandas().sort_values("id", ignore_index=True)
+    assert got.equals(q.prepare_dataset(spark, sf0001).toPandas().sort_values("id", ignore_index=True))
+    part = q.prepare_csv(spark, str(tmp_path / "raw"), test_size=0.5, seed=1)
+    assert abs(part.where("split = 'valid'").count() - len(got) / 2) <= 1
+
+
 def test_write_splits_csv_round_trip(spark, sf0001):
     got = {r["split"]: r["rows"] for r in q.write_splits_job(spark, sf0001, fmt="csv").collect()}
     exp = {r["split"]: r["rows"] for r in q.write_splits_job(spark, sf0001).collect()}
