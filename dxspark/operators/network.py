@@ -157,9 +157,11 @@ class ModelTooLarge(ValueError):
 
 
 def collect_models(
-    models: DataFrame, model_ids: Sequence[int] | None = None, max_params: int = MAX_SHIPPED_PARAMS
+    models: DataFrame, model_ids: Sequence[int] | None = None, max_params: int | None = None
 ) -> dict[int, Network]:
-    """Validate and collect models for in-task scoring, after checking their total size."""
+    """Validate and collect models for in-task scoring, after checking their total size
+    (``MAX_SHIPPED_PARAMS`` parameters unless ``max_params`` is given)."""
+    max_params = MAX_SHIPPED_PARAMS if max_params is None else max_params
     if model_ids is not None:
         models = models.where(F.col("model_id").isin([int(m) for m in model_ids]))
     shapes = layer_shapes(models)

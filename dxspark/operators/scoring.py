@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from dxspark.functions.features import all_numbers
 from dxspark.functions.metrics import predict_at
-from dxspark.operators.network import Network, collect_models
+from dxspark.operators.network import ModelTooLarge, Network, collect_models
 from dxspark.operators.scaling import Scaler
 from dxspark.schema import DEFAULT_THRESHOLD, feature_names
 
@@ -139,7 +139,7 @@ def load_bundles(
     models: DataFrame, scalers: DataFrame, model_ids: Sequence[int] | None = None, max_params: int | None = None
 ):
     """Validated, size-checked networks paired with their scalers, keyed by model id."""
-    nets = collect_models(models, model_ids) if max_params is None else collect_models(models, model_ids, max_params)
+    nets = collect_models(models, model_ids, max_params)
     sc = scalers_of(scalers, list(nets))
     missing = [m for m in nets if m not in sc]
     if missing:
@@ -179,3 +179,29 @@ def probabilities_by_join(
     rows = base.select(*keep, "rid", "_ok", F.explode(F.array(*[F.lit(int(m)) for m in model_ids])).alias("model_id"))
     j = rows.join(probs, ["rid", "model_id"], "left")
     return j.select(*keep, "model_id", F.when(F.col("_ok"), F.col("p0")).alias("p0"), F.when(F.col("_ok"), F.col("p1")).alias("p1"))
+
+
+def saved_probabilities(
+    df: DataFrame, models: DataFrame, scalers: DataFrame, keep: Sequence[str] = ("id",), max_params: int | None = None
+) -> DataFrame:
+    """:func:`probabilities_long` for saved models of any size.
+
+    Models within the shipped-size limit are applied in Arrow batches; larger
+    ones go through the exact join-based forward pass.
+    """
+    try:
+        bundles = load_bundles(models, scalers, max_params=max_params)
+    except ModelTooLarge:
+        return probabilities_by_join(df, models, scalers, keep)
+    if not bundles:
+        raise ValueError("the model tables hold no model to score with")
+    return probabilities_long(df, bundles, keep)
+
+
+def score_saved(
+    df: DataFrame, models: DataFrame, scalers: DataFrame, model_id: int, threshold: float, keep: Sequence[str]
+) -> DataFrame:
+    """Like :func:`score`, with one saved model of any size: keep..., p0, score, prediction."""
+    mine = F.col("model_id") == int(model_id)
+    p = saved_probabilities(df, models.where(mine), scalers.where(mine), keep)
+    return p.select(*keep, "p0", F.col("p1").alias("score")).withColumn("prediction", predict_at("score", threshold))

@@ -14,14 +14,13 @@ from dxspark.functions.metrics import clipped_nll
 from dxspark.operators import evaluation as ev
 from dxspark.operators import records
 from dxspark.operators.arrivals import earliest_deliveries
-from dxspark.operators.network import ModelTooLarge, Network, batch_gradients, he_init, layer_shapes
+from dxspark.operators.network import Network, batch_gradients, he_init, layer_shapes
 from dxspark.operators.scoring import (
     load_bundles,
-    probabilities_by_join,
-    probabilities_long,
+    saved_probabilities,
     scale_matrix,
     scalers_of,
-    score,
+    score_saved,
 )
 from dxspark.schema import CLASS_WEIGHT, DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, EPS, N_FEATURES, feature_names
 from dxspark.session import run_folder, ship_package
@@ -32,8 +31,8 @@ FEATURES = feature_names()
 PRODUCTION_MODEL = 1
 
 
-def _bundles(spark: SparkSession, data_dir: str, model_ids=None):
-    return load_bundles(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers"), model_ids)
+def _saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers")
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +48,7 @@ def predict_proba(spark: SparkSession, data_dir: str, max_params: int | None = N
     """
     specimens = read_table(spark, data_dir, "specimens")
     models, scalers = read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers")
-    try:
-        bundles = load_bundles(models, scalers, max_params=max_params)
-    except ModelTooLarge:
-        return probabilities_by_join(specimens, models, scalers, keep=["id"])
-    return probabilities_long(specimens, bundles, keep=["id"])
+    return saved_probabilities(specimens, models, scalers, keep=["id"], max_params=max_params)
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +60,7 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_model(spark: SparkSession, data_dir: str, eps: float = EPS) -> DataFrame:
     """Per saved model: unweighted clipped cross-entropy and argmax accuracy over the clean records."""
     clean = records.clean_rows(read_table(spark, data_dir, "specimens"), FEATURES)
-    p = probabilities_long(clean, _bundles(spark, data_dir), keep=["id", "label"])
+    p = saved_probabilities(clean, *_saved(spark, data_dir), keep=["id", "label"])
     correct = (F.col("p1") > F.col("p0")).cast("int") == F.col("label")
     return p.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -81,10 +76,10 @@ def _labelled_scored(spark: SparkSession, data_dir: str, model_id: int, threshol
     rows = rows.select("id", encode_label("diagnosis").alias("label"), *FEATURES)
     if bundles:
         saved = load_bundle(spark, bundles, model_id)
-        net, scaler = load_bundles(saved.model, saved.scaler)[model_id]
+        models, scalers = saved.model, saved.scaler
     else:
-        net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
-    return score(rows, net, scaler, threshold, keep=["id", "label"], model_id=model_id)
+        models, scalers = _saved(spark, data_dir)
+    return score_saved(rows, models, scalers, model_id, threshold, keep=["id", "label"])
 
 
 def evaluate_model(
@@ -174,8 +169,7 @@ def score_batch(
     """Score each arrived record (earliest delivery) with a saved model; write the scored table."""
     out_dir = out_dir or run_folder(spark, "score_batch")
     recs = earliest_deliveries(read_table(spark, data_dir, "arrivals"))
-    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
-    s = score(recs, net, scaler, threshold, keep=["id", "received_at"], model_id=model_id)
+    s = score_saved(recs, *_saved(spark, data_dir), model_id, threshold, keep=["id", "received_at"])
     s.select("id", "received_at", "score", "prediction").write.mode("errorifexists").parquet(f"{out_dir}/scored")
     return spark.read.parquet(f"{out_dir}/scored")
 
@@ -185,8 +179,7 @@ def positive_rate_by_site(
 ) -> DataFrame:
     """Per site: arrived records, how many were scorable, and the share flagged positive."""
     recs = earliest_deliveries(read_table(spark, data_dir, "arrivals"))
-    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
-    s = score(recs, net, scaler, threshold, keep=["id", "site"], model_id=model_id)
+    s = score_saved(recs, *_saved(spark, data_dir), model_id, threshold, keep=["id", "site"])
     g = s.groupBy("site").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("score").isNotNull()).alias("scored"),
@@ -201,8 +194,7 @@ def score_drift_by_site(
     """Per sending site and UTC month of measurement: scored arrivals, mean production score
     and positive share, to tell drifting inputs at one site from a change in case mix."""
     recs = earliest_deliveries(read_table(spark, data_dir, "arrivals"))
-    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
-    s = score(recs, net, scaler, threshold, keep=["id", "site", "measured_at"], model_id=model_id)
+    s = score_saved(recs, *_saved(spark, data_dir), model_id, threshold, keep=["id", "site", "measured_at"])
     utc = F.convert_timezone(None, F.lit("UTC"), F.col("measured_at"))
     g = s.where(F.col("score").isNotNull()).groupBy("site", F.to_date(F.date_trunc("month", utc)).alias("month")).agg(
         F.count(F.lit(1)).alias("scored"),
@@ -221,7 +213,7 @@ def gradient_sums(
     and emits one row per parameter; Spark adds the partial sums.
     """
     clean = records.clean_rows(read_table(spark, data_dir, "specimens"), FEATURES)
-    net, scaler = _bundles(spark, data_dir, [model_id])[model_id]
+    net, scaler = load_bundles(*_saved(spark, data_dir), [model_id])[model_id]
     return summed_gradients(clean, net, scaler, class_weight)
 
 

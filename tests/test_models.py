@@ -11,6 +11,24 @@ from tests.oracle import assert_same
 FEATURES = [f"feature_{i}" for i in range(30)]
 
 
+def test_unknown_model_is_an_error(spark, sf0001):
+    with pytest.raises(ValueError, match="no model"):
+        q.positive_rate_by_site(spark, sf0001, model_id=99)
+
+
+@pytest.mark.parametrize("job", [q.validate_model, q.score_batch, q.evaluate_model, q.positive_rate_by_site], ids=lambda f: f.__name__)
+def test_jobs_score_with_models_above_the_shipped_size(spark, sf0001, monkeypatch, job):
+    from dxspark.operators import network
+
+    key = lambda r: [str(v) for v in r if not isinstance(v, float)]
+    want = sorted(job(spark, sf0001).collect(), key=key)
+    monkeypatch.setattr(network, "MAX_SHIPPED_PARAMS", 10)
+    got = sorted(job(spark, sf0001).collect(), key=key)
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert tuple(g) == tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in w)
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
