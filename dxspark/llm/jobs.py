@@ -55,7 +55,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents uniformly into 16 shards with row counts at most one apart."""
     rows = sharding.shuffle_into_shards(_table(spark, data_dir))
-    return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    return rows.select("doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

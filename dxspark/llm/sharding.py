@@ -4,7 +4,8 @@ Rows are dealt into blocks by hash.  For every block the number of rows that go
 to each shard is drawn from the multivariate hypergeometric distribution, so
 shard sizes are exact and every assignment is equally likely.  A block orders
 its rows at random and deals them out by its counts; each shard then orders
-what it has received at random again.  Only the counts pass through the driver.
+what it has received at random again.  The dealing is worked out on hashes of
+the rows; the rows themselves then move to their shards in one exchange.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dxspark.llm.frames import small_table
+from dxspark.llm.frames import free_name, small_table
 from dxspark.llm.hypergeometric import deal
 from dxspark.session import run_folder
 
@@ -22,38 +23,59 @@ BLOCK_ROWS = 1_000_000
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
-    """Per row: doc_id, size (UTF-8 bytes and one), text_crc32, shard and slot (its place there, from 0).
+    """``docs`` with shard and slot, a row's place there from 0 (underscores are added if a name is taken).
 
-    Null texts have size 1 and the checksum of no bytes.  The same rows and
-    seed give the same shards, in whatever order or files they come; fully
-    repeated rows are interchangeable.  An empty table gives no rows.
+    The same rows and seed give the same shards, in whatever order or files
+    they come; fully repeated rows are interchangeable.  ``docs`` is read twice
+    and has to give the same rows each time.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    path = run_folder(spark, "sharding") + "/rows"
-    rows.write.parquet(path)
-    rows = spark.read.schema("doc_id long, size long, text_crc32 long").parquet(path)
-    total = rows.count()
+    # Maps cannot be hashed.
+    key = F.xxhash64(F.lit(seed), *(c for c, kind in docs.dtypes if "map<" not in kind))
+    path = run_folder(spark, "sharding") + "/keys"
+    docs.select(key.alias("key")).write.parquet(path)
+    keys = spark.read.schema("key long").parquet(path)
+    total = keys.count()
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BLOCK_ROWS))
-    by = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), "doc_id", "size", "text_crc32")
+    by = lambda salt: F.xxhash64(F.lit(salt), "key")
+    block = F.pmod(by("block"), F.lit(blocks)).cast("int").alias("block")
+    # A shard's random order goes by cell first, so that no task sorts a whole shard.
+    cell = F.pmod(by("cell"), F.lit(max(1, -(-blocks // shards)))).alias("cell")
 
-    dealt = rows.withColumn("block", F.pmod(by("block"), F.lit(blocks)).cast("int"))
+    dealt = keys.select("key", block)
     rng = np.random.default_rng(seed)
     room = [total // shards + (s < total % shards) for s in range(shards)]
     matrix = []
-    for block, n in sorted(dealt.groupBy("block").count().collect()):
+    for number, n in sorted(dealt.groupBy("block").count().collect()):
         goes = deal(rng, room, n)
         room = [a - b for a, b in zip(room, goes)]
-        matrix.append({"block": block, "upto": np.cumsum(goes).tolist()})
-
-    place = F.row_number().over(Window.partitionBy("block").orderBy(by("first"), "doc_id"))
-    sent = dealt.withColumn("place", place).join(F.broadcast(small_table(spark, matrix, "block int, upto array<long>")), "block")
-    sent = sent.withColumn("shard", F.size(F.filter("upto", lambda n: n < F.col("place"))))
+        matrix.append({"block": number, "upto": np.cumsum(goes).tolist()})
+    matrix = F.broadcast(small_table(spark, matrix, "block int, upto array<long>"))
+    shard = F.size(F.filter("upto", lambda n: n < F.col("place"))).alias("shard")
 
-    # A shard's random order goes by cell first, so that no task sorts a whole shard.
-    cells = sent.select("doc_id", "size", "text_crc32", "shard", F.pmod(by("cell"), F.lit(max(1, -(-blocks // shards)))).alias("cell"))
-    held = cells.groupBy("shard", "cell").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("key"))
+    sent = dealt.withColumn("place", place).join(matrix, "block").select("key", "block", "place", shard)
+    held = sent.groupBy("shard", cell).agg(F.count("*").alias("n"))
     before = held.select("shard", "cell", (F.sum("n").over(Window.partitionBy("shard").orderBy("cell")) - F.col("n")).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("shard", "cell").orderBy(by("second"), "doc_id"))
-    return cells.withColumn("inside", inside).join(before, ["shard", "cell"]).select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("inside") - 1).alias("slot"))
+
+    # The last key that a block sends to each shard tells where a row goes, so that rows move once.
+    ends = sent.groupBy("block", "shard").agg(F.max("key").alias("last"))
+    ends = ends.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("ends"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    goes_to = F.filter("ends", lambda end: end["last"] >= F.col("key"))[0]["shard"].alias("shard")
+    whole = lambda some: some.select("*", block).join(F.broadcast(ends), "block").select("row", "key", goes_to)
+    # Repeated rows that a block sends to several shards are counted out.
+    parted = sent.groupBy("key", "block").agg(F.min("place").alias("first"), F.min("shard").alias("low"), F.max("shard").alias("high"))
+    parted = [r.asDict() for r in parted.filter("low < high").select("key", "block", "first").collect()]
+    if parted:
+        parted = F.broadcast(small_table(spark, parted, "key long, block int, first long"))
+        nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        counted = rows.join(parted, "key").withColumn("place", F.col("first") + nth - 1).join(matrix, "block").select("row", "key", shard)
+        rows = whole(rows.join(parted, "key", "left_anti")).union(counted)
+    else:
+        rows = whole(rows)
+
+    inside = F.row_number().over(Window.partitionBy("shard", "cell").orderBy(by("second")))
+    placed = rows.select("*", cell).withColumn("inside", inside).join(F.broadcast(before), ["shard", "cell"])
+    slot = F.col("before") + F.col("inside") - 1
+    return placed.select("row.*", F.col("shard").alias(free_name(docs, "shard")), slot.alias(free_name(docs, "slot")))
