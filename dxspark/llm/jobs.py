@@ -74,11 +74,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of sources to target weights takes."""
-    sizes = _table(spark, data_dir).select("doc_id", "source", mixing.count_words(F.col("text")).alias("words"))
-    mix = mixing.plan_mix(sizes, size=F.col("words"))
-    taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda s, draw: s + draw["words"])
-    return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), F.transform("mix.draws", lambda draw: draw["shard"]).alias("shards"))
+    """Mix sources to target weights and report, from the mixed copies, how many words of every document they hold."""
+    planned = mixing.plan_mix(_table(spark, data_dir).select("doc_id", "text", "source"))
+    copies = mixing.deal_copies(planned.withColumn("row", F.monotonically_increasing_id()), "mix")
+    found = copies.groupBy("row", "doc_id", "mix.size", "mix.source_size", "mix.target").agg(
+        F.sum(mixing.count_words(F.col("text"))).alias("taken"), F.sort_array(F.collect_list("draw.shard")).alias("shards")
+    )
+    return found.drop("row")
 
 
 def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

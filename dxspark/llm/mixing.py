@@ -110,11 +110,23 @@ def _first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(parts, 1, n.cast("int") + text.rlike(r"^[\x20\x09-\x0D]").cast("int")), "")
 
 
+def deal_copies(planned: DataFrame, name: str, shards: int = 16) -> DataFrame:
+    """The copies that a plan draws, a shard to a partition, shuffled within.
+
+    ``planned`` comes from ``plan_mix`` with the plan in column ``name``; a
+    column ``draw`` (underscores are added if the name is taken) is put last.
+    Documents that are not drawn have one row with neither draw nor text.
+    """
+    draw = free_name(planned, "draw")
+    whole = F.col(f"{name}.size")
+    drawn = planned.withColumn(draw, F.explode_outer(f"{name}.draws")).withColumn("text", F.when(F.col(draw).isNotNull(), F.col("text")))
+    shard = F.coalesce(F.col(f"{draw}.shard"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    shuffled = drawn.repartitionById(shards, shard).sortWithinPartitions(f"{draw}.place")
+    return shuffled.withColumn("text", F.when(F.col(f"{draw}.words") < whole, _first_words(F.col("text"), F.col(f"{draw}.words"))).otherwise(F.col("text")))
+
+
 def mixed(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
     """The mix itself: the drawn documents with the columns of ``docs``, a shard to a partition, shuffled within."""
-    name = free_name(docs, "mix")
-    whole = free_name(docs, "mix_size")
-    drawn = plan_mix(docs, shards, seed).withColumn(whole, F.col(f"{name}.size")).withColumn(name, F.explode(f"{name}.draws"))
-    shuffled = drawn.repartitionById(shards, F.col(f"{name}.shard")).sortWithinPartitions(f"{name}.place")
-    text = F.when(F.col(f"{name}.words") < F.col(whole), _first_words(F.col("text"), F.col(f"{name}.words"))).otherwise(F.col("text"))
-    return shuffled.withColumn("text", text).select(*docs.columns)
+    planned = plan_mix(docs, shards, seed)
+    copies = deal_copies(planned, planned.columns[-1], shards)
+    return copies.filter(F.col(copies.columns[-1]).isNotNull()).select(*docs.columns)
