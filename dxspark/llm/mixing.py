@@ -53,7 +53,8 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
     It holds size (the document's words), source_size, target (words that the
     mix takes from its source) and draws: the shard, random place and words of
     each copy that the mix takes, in an empty array if it takes none.  A copy is
-    the whole document, but for one per source that ends where the target is met.
+    always the whole document; the last one of a source is taken if the source
+    then ends nearer to its target than without it.
 
     Sources ascend by code point with null last.  Null and empty texts have no
     words and are taken as often as the source is read as a whole.  The
@@ -91,25 +92,19 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
     placed = own.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     rows = placed.join(begins, placed["s"].eqNullSafe(begins["of"]) & (placed["range"] == begins["in"]))
     rows = rows.withColumn("begin", F.col("begin") + F.col("inside"))
-    last = F.greatest(F.lit(0), F.least("size", F.col("more") - F.col("begin")))
-    copies = F.col("rounds") + F.when(last > 0, 1).otherwise(0)
+    once_more = (F.col("size") > 0) & (2 * F.col("begin") + F.col("size") <= 2 * F.col("more"))
+    copies = F.col("rounds") + F.when(once_more, 1).otherwise(0)
     block = lambda copy: F.floor((copy * F.col("source_size") + F.col("begin")) / BLOCK_WORDS)
     moved = lambda copy: (F.least(block(copy), F.col("blocks") - 1) * F.col("step")) % F.col("blocks")
     drawn = lambda copy: F.struct(
         F.size(F.filter("upto", lambda n: n <= moved(copy))).alias("shard"),
         F.xxhash64(F.lit(seed), copy, F.col("id"), F.lit("place")).alias("place"),
-        F.when(copy < F.col("rounds"), F.col("size")).otherwise(last).alias("words"),
+        F.col("size").alias("words"),
     )
     draws = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), drawn)).otherwise(F.array().cast("array<struct<shard:int,place:bigint,words:bigint>>"))
     return rows.select("row.*", F.struct("size", "source_size", "target", draws.alias("draws")).alias(name))
 
 
-def _first_words(text: Column, n: Column) -> Column:
-    """The beginning of a text up to its n-th word, white space as it is."""
-    parts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    return F.array_join(F.slice(parts, 1, n.cast("int") + text.rlike(r"^[\x20\x09-\x0D]").cast("int")), "")
-
-
 def deal_copies(planned: DataFrame, name: str, shards: int = 16) -> DataFrame:
     """The copies that a plan draws, a shard to a partition, shuffled within.
 
@@ -118,11 +113,9 @@ def deal_copies(planned: DataFrame, name: str, shards: int = 16) -> DataFrame:
     Documents that are not drawn have one row with neither draw nor text.
     """
     draw = free_name(planned, "draw")
-    whole = F.col(f"{name}.size")
     drawn = planned.withColumn(draw, F.explode_outer(f"{name}.draws")).withColumn("text", F.when(F.col(draw).isNotNull(), F.col("text")))
     shard = F.coalesce(F.col(f"{draw}.shard"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    shuffled = drawn.repartitionById(shards, shard).sortWithinPartitions(f"{draw}.place")
-    return shuffled.withColumn("text", F.when(F.col(f"{draw}.words") < whole, _first_words(F.col("text"), F.col(f"{draw}.words"))).otherwise(F.col("text")))
+    return drawn.repartitionById(shards, shard).sortWithinPartitions(f"{draw}.place")
 
 
 def mixed(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
