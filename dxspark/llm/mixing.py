@@ -23,7 +23,10 @@ from dxspark.llm.hypergeometric import split_tree
 WEIGHTS = (5, 2, 1)
 #: A source is read this many times at most.
 MOST = 3
-BLOCK_WORDS = 100_000
+#: Blocks of the smallest source that a shard gets, about.
+SHARD_BLOCKS = 100
+#: All blocks, at most about, so that products of their numbers fit 64 bits; tiny sources can get fewer for it.
+MOST_BLOCKS = 10**9
 #: Rows of a source that one task orders, at most about.
 RANGE_ROWS = 200_000
 
@@ -73,14 +76,16 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
     sources = sorted(held.groupBy("source").agg(F.sum("words")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in sources]
     goals = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
-    quotas = [-(-round(t) // BLOCK_WORDS) + 1 for t in goals]
+    least = min((round(t) for t in goals if round(t)), default=1)
+    block_words = max(1, least // (shards * SHARD_BLOCKS), round(sum(goals)) // MOST_BLOCKS)
+    quotas = [-(-round(t) // block_words) for t in goals]
     rng = np.random.default_rng(seed)
     shares = np.cumsum(split_tree(rng, quotas, shards), axis=0).T.tolist() if sources else []
     plan = []
     for (source, words), target, blocks, upto in zip(sources, goals, quotas, shares):
         step = next(a for a in range(int(blocks * 0.618) + 1, 2 * blocks + 2) if gcd(a, blocks) == 1)
         rounds = int(target // words) if words else 1
-        plan.append({"source": source, "source_size": words, "target": target, "rounds": rounds, "more": round(target) - rounds * words if words else 0, "blocks": blocks, "step": step, "upto": upto})
+        plan.append({"source": source, "source_size": words, "target": target, "rounds": rounds, "more": round(target) - rounds * words if words else 0, "blocks": max(1, blocks), "step": step, "upto": upto})
     plan = small_table(spark, plan, "source string, source_size long, target double, rounds int, more long, blocks long, step long, upto array<long>")
 
     earlier = Window.partitionBy("source").orderBy("range")
@@ -94,10 +99,12 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
     rows = rows.withColumn("begin", F.col("begin") + F.col("inside"))
     once_more = (F.col("size") > 0) & (2 * F.col("begin") + F.col("size") <= 2 * F.col("more"))
     copies = F.col("rounds") + F.when(once_more, 1).otherwise(0)
-    block = lambda copy: F.floor((copy * F.col("source_size") + F.col("begin")) / BLOCK_WORDS)
+    block = lambda copy: F.floor((copy * F.col("source_size") + F.col("begin")) / block_words)
     moved = lambda copy: (F.least(block(copy), F.col("blocks") - 1) * F.col("step")) % F.col("blocks")
+    # Texts without words lie in no block.
+    anywhere = lambda copy: F.pmod(F.xxhash64(F.lit(seed), copy, F.col("id"), F.lit("shard")), F.lit(shards)).cast("int")
     drawn = lambda copy: F.struct(
-        F.size(F.filter("upto", lambda n: n <= moved(copy))).alias("shard"),
+        F.when(F.col("size") > 0, F.size(F.filter("upto", lambda n: n <= moved(copy)))).otherwise(anywhere(copy)).alias("shard"),
         F.xxhash64(F.lit(seed), copy, F.col("id"), F.lit("place")).alias("place"),
         F.col("size").alias("words"),
     )
