@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxspark.llm import exact_dedup, fingerprints, lattice_lm, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
+from dxspark.llm import exact_dedup, fingerprints, lattice_lm, manifest, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
 from dxspark.session import run_folder, ship_package
 from dxspark.sources.tables import table_path
 
@@ -93,3 +93,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Pack all documents into sequences of 2048 tokens and list the pieces in each."""
     pieces = packing.pack_documents(_table(spark, data_dir), _vocabulary(tokenizers, "byte_bpe_50k.json"), PACK_END)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether each as received still leads to the root.
+
+    As a drill, a fifth of the documents are received with their letters A to Z in lower case.
+    """
+    docs = _table(spark, data_dir)
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    received = F.when(_fold(0), lower).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", manifest.row_hash(*fields, "text").alias("leaf"), manifest.row_hash(*fields, received).alias("received"))
+    proved, root = manifest.prove(rows, "source", "doc_id", "leaf")
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = manifest.fold(F.col("received"), F.col("proof"))
+    out = proved.select("doc_id", "leaf", manifest.fold(F.col("leaf"), F.slice("proof", 1, F.col("steps"))).alias("subroot"), F.lit(root).cast("string").alias("root"), F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
