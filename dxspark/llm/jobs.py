@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxspark.llm import exact_dedup, fingerprints, lattice_lm, manifest, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
+from dxspark.llm import exact_dedup, fingerprints, language, lattice_lm, manifest, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
 from dxspark.session import run_folder, ship_package
 from dxspark.sources.tables import table_path
 
@@ -110,3 +110,10 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = manifest.fold(F.col("received"), F.col("proof"))
     out = proved.select("doc_id", "leaf", manifest.fold(F.col("leaf"), F.slice("proof", 1, F.col("steps"))).alias("subroot"), F.lit(root).cast("string").alias("root"), F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document from its text alone; a quarter of all documents is held out from learning."""
+    docs = _table(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), language.learn(docs.filter(~held_out)))
