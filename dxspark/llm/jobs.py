@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxspark.llm import exact_dedup, fingerprints, language, lattice_lm, manifest, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
+from dxspark.llm import collocations, exact_dedup, fingerprints, language, lattice_lm, manifest, mixing, near_dedup, packing, quality, sharding, token_files, toxicity
 from dxspark.session import run_folder, ship_package
 from dxspark.sources.tables import table_path
 
@@ -117,3 +117,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), language.learn(docs.filter(~held_out)))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, data_dir))
