@@ -13,9 +13,10 @@ spread over all ranges.  A phrase is then composed with the automata that hold
 its parts: the head lies on its own path, and other parts are joined.
 
 Only phrases of a least count matter, and no part occurs less often than its
-phrase.  So all runs of one and two words are counted first by hash, and a bitmap of
-fixed size marks those that are frequent enough.  A clash of hashes there lets a
-rare run through, to be dropped later by its true count, and never drops one.
+phrase.  So all runs of one and two words are counted first by hash, then those of
+three whose parts are frequent, and bitmaps of fixed size mark what is frequent
+enough.  A clash of hashes there lets a rare run through, to be dropped later by its
+true count, and never drops one.
 
 Letters A to Z are lower-cased.  Null texts are empty, and rows without a
 language form the language ``und``.
@@ -107,27 +108,47 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, first, np.bincount(which, times, len(distinct)).astype(np.int64)
 
 
-def frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
-    """Bitmap over the first ``BITS`` bits of hashes, set for every run of one or two words that occurs ``least`` times."""
+def _marked(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has these hashes."""
+    return bitmap[(key >> np.uint64(67 - BITS)).astype(np.int64)] >> (key >> np.uint64(64 - BITS) & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _may_be_three(runs: Runs, two: np.ndarray) -> np.ndarray:
+    """Where three words begin whose first two and last two are frequent."""
+    return two & np.append(two[1:], np.zeros(min(1, len(two)), bool)) & runs.fits3
+
+
+def frequent_runs(rows: DataFrame, least: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """Bitmap over the first ``BITS`` bits of hashes, set for every run of one or two words that occurs ``least`` times.
+
+    With that bitmap as ``shorter``, the result is one for runs of three words.
+    Counting goes by 32 bits of the hashes and stops at ``least``, which sets some bits too many at most.
+    """
     shares = 1 << max(4, (4 * partitions(rows) - 1).bit_length())  # ranges of hashes that are summed apart
-    shift = np.uint64(64 - (shares.bit_length() - 1))
+    shift = np.uint32(32 - (shares.bit_length() - 1))
+    shared = rows.sparkSession.sparkContext.broadcast(shorter)
+    up_to = min(least, 127)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, held = [], [], 0
 
         def flush() -> pa.RecordBatch:
             distinct, _, total = _summed(np.concatenate(keys), np.concatenate(times))
-            cuts = np.searchsorted(distinct >> shift, np.arange(shares + 1, dtype=np.uint64)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (distinct.view(np.int64), total.astype(np.int32))]
+            cuts = pa.array(np.searchsorted(distinct >> shift, np.arange(shares + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (distinct.view(np.int32), np.minimum(total, up_to).astype(np.int8))]
             return pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), *lists], ["share", "keys", "times"])
 
         for part in batches:
             salt = _salts(part["lang"])
-            for i, j in tx.pieces(part["text"], 4 * tx.BLOCK):
+            for i, j in tx.pieces(part["text"]):
                 runs = Runs(part["text"][i:j], salt[i:j])
-                one, _, total = _summed(np.concatenate([runs.one, runs.two[runs.fits2]]), None)
+                if shared.value is None:
+                    found = np.concatenate([runs.one, runs.two[runs.fits2]])
+                else:
+                    found = runs.three[_may_be_three(runs, _marked(shared.value, runs.two) & runs.fits2)]
+                one, total = np.unique((found >> np.uint64(32)).astype(np.uint32), return_counts=True)
                 keys.append(one)
-                times.append(total)
+                times.append(np.minimum(total, up_to).astype(np.int8))
                 held += len(one)
                 if held > HELD:
                     yield flush()
@@ -136,18 +157,15 @@ def frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
             yield flush()
 
     def mark(found: pa.Table) -> pa.Table:
-        flat = lambda name: found[name].combine_chunks().flatten().to_numpy()
-        distinct, _, total = _summed(flat("keys").view(np.uint64), flat("times"))
-        places = np.unique(distinct[total >= least] >> np.uint64(64 - BITS)).astype(np.int64)
-        byte, which = np.unique(places >> 3, return_inverse=True)
-        bits = np.zeros(len(byte), np.uint8)
-        np.bitwise_or.at(bits, which, np.uint8(1) << (places & 7).astype(np.uint8))
-        first = byte[0] if len(byte) else 0
-        whole = np.zeros(byte[-1] - first + 1 if len(byte) else 0, np.uint8)
-        whole[byte - first] = bits
-        return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([whole.tobytes()], pa.binary())})
-
-    counted = rows.mapInArrow(count, "share long, keys array<long>, times array<int>")
+        flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks]).to_numpy()
+        distinct, _, total = _summed(flat("keys").view(np.uint32), flat("times"))
+        places = np.unique(distinct[total >= up_to] >> np.uint32(32 - BITS)).astype(np.int64)
+        first = places[0] >> 3 if len(places) else 0
+        bits = np.zeros((places[-1] >> 3) - first + 1 if len(places) else 0, np.uint8)
+        np.bitwise_or.at(bits, (places >> 3) - first, np.uint8(1) << (places & 7).astype(np.uint8))
+        return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    counted = rows.mapInArrow(count, "share long, keys array<int>, times array<byte>")
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
     for part in counted.groupBy("share").applyInArrow(mark, "first long, bits binary").collect():  # 8 MB in all
         some = np.frombuffer(part["bits"], np.uint8)
@@ -166,22 +184,21 @@ def _automata(arcs: list[np.ndarray | pa.Array], ranges: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *(pa.ListArray.from_arrays(cuts, c) for c in columns)], ["range", "states", "sources", "weights", "labels"])
 
 
-def build_automata(rows: DataFrame, frequent: np.ndarray, ranges: int) -> DataFrame:
-    """Automata of all runs that may be frequent, one for each task and range of heads.
+def build_automata(rows: DataFrame, shorter: np.ndarray, three: np.ndarray, ranges: int) -> DataFrame:
+    """Automata of all runs that the bitmaps have, one for each task and range of heads.
 
     An arc leads from a source to a state, reads its label and knows the state's
     weight.  States are numbered by hashes of what has been read.  The first
     arc reads the language and leads to its start state.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(frequent)
+    shared = rows.sparkSession.sparkContext.broadcast((shorter, three))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap, arcs, held = shared.value, [], 0
-        often = lambda key: bitmap[(key >> np.uint64(67 - BITS)).astype(np.int64)] >> (key >> np.uint64(64 - BITS) & np.uint64(7)).astype(np.uint8) & 1 == 1
+        (shorter, longer), arcs, held = shared.value, [], 0
         joined = lambda: [np.concatenate([a[k] for a in arcs]) for k in range(4)] + [pa.concat_arrays([a[4] for a in arcs])]
         for part in batches:
             salt = _salts(part["lang"])
-            for i, j in tx.pieces(part["text"], 4 * tx.BLOCK):
+            for i, j in tx.pieces(part["text"]):
                 runs = Runs(part["text"][i:j], salt[i:j])
                 names, size = part["lang"][i:j].dictionary_encode(), np.bincount(runs.owner, minlength=j - i)
                 starts, total = _salts(names.dictionary), np.bincount(names.indices.to_numpy(), size, len(names.dictionary)).astype(np.int64)
@@ -190,8 +207,8 @@ def build_automata(rows: DataFrame, frequent: np.ndarray, ranges: int) -> DataFr
                 start = np.repeat(starts, ranges)
                 here = start % np.uint64(ranges) == of.astype(np.uint64)
                 arcs.append((of, start + of.astype(np.uint64), np.zeros(len(of), np.uint64), np.where(here, np.repeat(total, ranges), 0), names.dictionary.cast(pa.large_binary()).take(pa.array(np.repeat(np.arange(len(starts)), ranges)))))
-                one, two = often(runs.one), often(runs.two) & runs.fits2
-                three = two & np.append(two[1:], np.zeros(min(1, len(two)), bool)) & runs.fits3
+                one, two = _marked(shorter, runs.one), _marked(shorter, runs.two) & runs.fits2
+                three = _may_be_three(runs, two) & _marked(longer, runs.three)
                 for words, state, head, there in ((1, runs.one, runs.one, one), (2, runs.two, runs.two, two), (3, runs.three, runs.two, three)):
                     at = np.flatnonzero(there)
                     _, first, total = _summed(state[at], None)
@@ -242,7 +259,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Exact counts of all runs of one to three words with at least ``least`` occurrences in their language, as a written table."""
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    automata = build_automata(rows, frequent_runs(rows, least), 4 * partitions(docs))
+    shorter = frequent_runs(rows, least)
+    automata = build_automata(rows, shorter, frequent_runs(rows, least, shorter), 4 * partitions(docs))
     path = run_folder(spark, "collocations") + "/phrases"
     unite_automata(automata, least).write.parquet(path)
     return spark.read.parquet(path)
