@@ -25,6 +25,7 @@ language form the language ``und``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -173,57 +174,98 @@ def frequent_runs(rows: DataFrame, least: int, shorter: np.ndarray | None = None
     return bitmap
 
 
-def _automata(arcs: list[np.ndarray | pa.Array], ranges: int) -> pa.RecordBatch:
-    """One automaton for each range, from arcs (range, state, source, weight, label); arcs to the same state are united."""
-    of, state, source, weight, label = arcs
-    distinct, first, total = _summed(state, weight)
-    order = first[np.argsort(of[first], kind="stable")]
-    total = total[np.argsort(of[first], kind="stable")]
-    cuts = pa.array(np.searchsorted(of[order], np.arange(ranges + 1)).astype(np.int32))
-    columns = [pa.array(state[order].view(np.int64)), pa.array(source[order].view(np.int64)), pa.array(total), label.take(pa.array(order)).cast(pa.binary())]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *(pa.ListArray.from_arrays(cuts, c) for c in columns)], ["range", "states", "sources", "weights", "labels"])
+class Arcs(NamedTuple):
+    """Arcs to states, which are numbered by hashes of what has been read; tails come from the state of their head."""
 
+    state: np.ndarray
+    head: np.ndarray
+    tail: np.ndarray
+    lang: np.ndarray
+    weight: np.ndarray
+    label: pa.Array
 
-def build_automata(rows: DataFrame, shorter: np.ndarray, three: np.ndarray, ranges: int) -> DataFrame:
-    """Automata of all runs that the bitmaps have, one for each task and range of heads.
+    def take(self, at: np.ndarray) -> Arcs:
+        return Arcs(*(x[at] for x in self[:5]), self.label.take(pa.array(at)))
 
-    An arc leads from a source to a state, reads its label and knows the state's
-    weight.  States are numbered by hashes of what has been read.  The first
-    arc reads the language and leads to its start state.
+
+def _united(parts: list[Arcs]) -> Arcs:
+    """One arc for each state, with all weight that leads there."""
+    whole = Arcs(*(np.concatenate([p[k] for p in parts]) for k in range(5)), pa.concat_arrays([p.label for p in parts]))
+    _, first, weight = _summed(whole.state, whole.weight)
+    return whole.take(first)._replace(weight=weight)
+
+
+def _lists(at: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def _automata(arcs: Arcs, langs: list[str], ranges: int) -> pa.RecordBatch:
+    """An automaton for each range and language, its arcs in order of their text."""
+    rank = np.empty(len(arcs.state), np.int64)
+    rank[pc.sort_indices(arcs.label).to_numpy()] = np.arange(len(rank))
+    heads, tails = arcs.take(np.flatnonzero(~arcs.tail)), arcs.take(np.flatnonzero(arcs.tail))
+    group = (heads.head % np.uint64(ranges)).astype(np.int64) * len(langs) + heads.lang
+    order = np.lexsort((rank[~arcs.tail], group))
+    heads, group = heads.take(order), group[order]
+    by_state = np.argsort(heads.state)
+    under = by_state[np.searchsorted(heads.state, tails.head, sorter=by_state)]
+    order = np.lexsort((rank[arcs.tail], under))
+    tails, under = tails.take(order), under[order]
+    groups = np.unique(group)
+    at = np.searchsorted(group, np.append(groups, ranges * len(langs)))
+    tail_at = np.searchsorted(under, at)
+    columns = [pa.array(groups // len(langs)), pa.array(langs, pa.string()).take(pa.array(groups % len(langs))), _lists(at, heads.label.cast(pa.binary())), _lists(at, heads.weight)]
+    columns += [_lists(at, np.bincount(under, minlength=len(group)).astype(np.int32)), _lists(tail_at, tails.label.cast(pa.binary())), _lists(tail_at, tails.weight)]
+    return pa.RecordBatch.from_arrays(columns, ["range", "lang", "heads", "weights", "fans", "tails", "tail_weights"])
+
+
+AUTOMATON = "range long, lang string, heads array<binary>, weights array<long>, fans array<int>, tails array<binary>, tail_weights array<long>"
+
+
+def build_automata(rows: DataFrame, shorter: np.ndarray, longer: np.ndarray, ranges: int) -> DataFrame:
+    """Automata of all runs that the bitmaps have, one or more for each task, range of heads and language.
+
+    From the start state ``heads`` lead to states with ``weights``.  Each of them has
+    a fan of so many ``tails``, which follow in the same order.  An automaton whose one head is
+    empty has the weight of a start state.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((shorter, three))
+    shared = rows.sparkSession.sparkContext.broadcast((shorter, longer))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (shorter, longer), arcs, held = shared.value, [], 0
-        joined = lambda: [np.concatenate([a[k] for a in arcs]) for k in range(4)] + [pa.concat_arrays([a[4] for a in arcs])]
+        (shorter, longer), parts, held, langs, size = shared.value, [], 0, [], np.zeros(0, np.int64)
         for part in batches:
             salt = _salts(part["lang"])
+            names = part["lang"].dictionary_encode()
+            langs += [x for x in names.dictionary.to_pylist() if x not in langs]
+            of = np.array([langs.index(x) for x in names.dictionary.to_pylist()], np.int64)[names.indices.to_numpy()]
+            size = np.append(size, np.zeros(len(langs) - len(size), np.int64))
             for i, j in tx.pieces(part["text"]):
                 runs = Runs(part["text"][i:j], salt[i:j])
-                names, size = part["lang"][i:j].dictionary_encode(), np.bincount(runs.owner, minlength=j - i)
-                starts, total = _salts(names.dictionary), np.bincount(names.indices.to_numpy(), size, len(names.dictionary)).astype(np.int64)
-                # Every range knows the languages, and one of them their weight.
-                of = np.tile(np.arange(ranges), len(starts))
-                start = np.repeat(starts, ranges)
-                here = start % np.uint64(ranges) == of.astype(np.uint64)
-                arcs.append((of, start + of.astype(np.uint64), np.zeros(len(of), np.uint64), np.where(here, np.repeat(total, ranges), 0), names.dictionary.cast(pa.large_binary()).take(pa.array(np.repeat(np.arange(len(starts)), ranges)))))
+                lang = of[i:j][runs.owner]
+                size += np.bincount(lang, minlength=len(langs))
                 one, two = _marked(shorter, runs.one), _marked(shorter, runs.two) & runs.fits2
                 three = _may_be_three(runs, two) & _marked(longer, runs.three)
                 for words, state, head, there in ((1, runs.one, runs.one, one), (2, runs.two, runs.two, two), (3, runs.three, runs.two, three)):
                     at = np.flatnonzero(there)
-                    _, first, total = _summed(state[at], None)
+                    _, first, weight = _summed(state[at], None)
                     at = at[first]
-                    of = (head[at] % np.uint64(ranges)).astype(np.int64)
-                    source = salt[i:j][runs.owner[at]] + of.astype(np.uint64) if words < 3 else head[at]
-                    arcs.append((of, state[at], source, total, runs.texts(at, words) if words < 3 else runs.texts(at + 2, 1)))
+                    parts.append(Arcs(state[at], head[at], np.full(len(at), words == 3), lang[at], weight, runs.texts(at, words) if words < 3 else runs.texts(at + 2, 1)))
                     held += len(at)
                 if held > HELD_ARCS:
-                    yield _automata(joined(), ranges)
-                    arcs, held = [], 0
-        if arcs:
-            yield _automata(joined(), ranges)
+                    parts = [_united(parts)]
+                    held = len(parts[0].state)
+                    if 2 * held > HELD_ARCS:
+                        yield _automata(parts[0], langs, ranges)
+                        parts, held = [], 0
+        if held:
+            yield _automata(_united(parts), langs, ranges)
+        if langs:
+            one, none = np.arange(len(langs) + 1), np.zeros(len(langs) + 1, np.int64)
+            empty = pa.array([b""] * len(langs), pa.binary())
+            where = pa.array((_salts(pa.array(langs, pa.string())) % np.uint64(ranges)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([where, pa.array(langs, pa.string()), _lists(one, empty), _lists(one, size), _lists(one, np.zeros(len(langs), np.int32)), _lists(none, empty[:0]), _lists(none, size[:0])], ["range", "lang", "heads", "weights", "fans", "tails", "tail_weights"])
 
-    return rows.mapInArrow(build, "range long, states array<long>, sources array<long>, weights array<long>, labels array<binary>")
+    return rows.mapInArrow(build, AUTOMATON)
 
 
 def unite_automata(automata: DataFrame, least: int) -> DataFrame:
@@ -234,25 +276,31 @@ def unite_automata(automata: DataFrame, least: int) -> DataFrame:
 
     def unite(found: pa.Table) -> pa.Table:
         flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks])
-        state, source = flat("states").to_numpy().view(np.uint64), flat("sources").to_numpy().view(np.uint64)
-        state, first, weight = _summed(state, flat("weights").to_numpy())
-        source, label = source[first], flat("labels").cast(pa.large_binary()).take(pa.array(first))
-        before = np.minimum(np.searchsorted(state, source), max(0, len(state) - 1))
-        is_lang = source == 0
-        is_tail = ~is_lang & ~is_lang[before]
-        lang = np.where(is_lang, np.arange(len(state)), np.where(is_tail, before[before], before))
-        kept = np.flatnonzero(np.where(is_lang, weight > 0, weight >= least))
-        text = label.take(pa.array(kept))
-        whole = pc.binary_join_element_wise(label.take(pa.array(before[kept])), text, pa.scalar(b" ", pa.large_binary()))
-        phrase = pc.if_else(pa.array(is_tail[kept]), whole, text)
-        spaces = pc.count_substring(phrase, b" ").to_numpy()
+        coded = lambda name: flat(name).cast(pa.large_binary()).dictionary_encode()
+        langs = found["lang"].combine_chunks().dictionary_encode()
+        heads, tails = coded("heads"), coded("tails")
+        of = np.repeat(langs.indices.to_numpy(), pc.list_value_length(found["heads"]).to_numpy()).astype(np.int64)
+        head, _, weight = _summed(key := of * len(heads.dictionary) + heads.indices.to_numpy(), flat("weights").to_numpy())
+        above = np.searchsorted(head, np.repeat(key, flat("fans").to_numpy()))
+        width = max(1, len(tails.dictionary))
+        tail, _, tail_weight = _summed(above * width + tails.indices.to_numpy(), flat("tail_weights").to_numpy())
+        lang, name = np.divmod(head, max(1, len(heads.dictionary)))
+        text = heads.dictionary.take(pa.array(name))
+        start = pc.equal(text, b"").to_numpy(zero_copy_only=False)
+        some, more = np.flatnonzero((weight >= least) | start), np.flatnonzero(tail_weight >= least)
+        above = tail[more] // width
+        longer = pc.binary_join_element_wise(text.take(pa.array(above)), tails.dictionary.take(pa.array(tail[more] % width)), pa.scalar(b" ", pa.large_binary()))
+        words = np.where(start, 0, pc.count_substring(text, b" ").to_numpy() + 1)[some]
         return pa.table({
-            "lang": label.take(pa.array(lang[kept])).cast(pa.binary()), "phrase": phrase.cast(pa.binary()), "words": np.where(is_lang[kept], 0, spaces + 1).astype(np.int32),
-            "times": weight[kept], "head_times": np.where(is_tail[kept], weight[before[kept]], 0),
+            "lang": langs.dictionary.take(pa.array(np.concatenate([lang[some], lang[above]]))),
+            "phrase": pa.concat_arrays([text.take(pa.array(some)), longer]).cast(pa.binary()),
+            "words": np.concatenate([words, np.full(len(more), 3)]).astype(np.int32),
+            "times": np.concatenate([weight[some], tail_weight[more]]),
+            "head_times": np.concatenate([0 * some, weight[above]]),
         })
 
-    found = automata.groupBy("range").applyInArrow(unite, "lang binary, phrase binary, words int, times long, head_times long")
-    return found.withColumns({"lang": F.col("lang").cast("string"), "phrase": F.col("phrase").cast("string")})
+    found = automata.groupBy("range").applyInArrow(unite, "lang string, phrase binary, words int, times long, head_times long")
+    return found.withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
