@@ -46,9 +46,9 @@ UNKNOWN = "und"
 #: Bits of a run's hash that choose its place in the bitmap of frequent ones.
 BITS = 26
 #: Distinct runs that a task holds before it passes them on.
-HELD = 3_000_000
+HELD = 4_000_000
 #: Arcs that a task holds before it passes them on.
-HELD_ARCS = 1_000_000
+HELD_ARCS = 3_000_000
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 32]] = True
@@ -326,13 +326,16 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest cut, and n all words.
     """
     counts = count_phrases(docs, least)
-    word = lambda name: counts.filter("words = 1").select("lang", F.col("phrase").alias(name), F.col("times").alias(f"{name}_times"))
-    pairs = counts.filter("words = 2").select("lang", F.col("phrase").alias("rest"), F.col("times").alias("rest_times"))
     part = lambda k: F.substring_index("phrase", " ", k)
-    found = counts.filter("words > 1").withColumns({"first": part(1), "last": part(-1), "rest": F.when(F.col("words") == 3, part(-2))})
-    found = found.join(word("first"), ["lang", "first"]).join(word("last"), ["lang", "last"])
-    threes = found.filter("words = 3").join(pairs, ["lang", "rest"])
-    longer = threes.select("lang", F.explode(F.array(part(2), "rest")).alias("phrase"), "times").groupBy("lang", "phrase").agg(F.max("times").alias("inside"))
+
+    def with_part(rows: DataFrame, k: int, words: int, name: str) -> DataFrame:
+        """Add how often the first (k > 0) or last words of each phrase occur."""
+        parts = counts.filter(F.col("words") == words).select("lang", F.col("phrase").alias("part"), F.col("times").alias(name))
+        return rows.withColumn("part", part(k)).join(parts, ["lang", "part"]).drop("part")
+
+    found = with_part(with_part(counts.filter("words > 1"), 1, 1, "first_times"), -1, 1, "last_times")
+    threes = with_part(found.filter("words = 3"), -2, 2, "rest_times")
+    longer = counts.filter("words = 3").select("lang", F.explode(F.array(part(2), part(-2))).alias("phrase"), "times").groupBy("lang", "phrase").agg(F.max("times").alias("inside"))
     twos = found.filter("words = 2").join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("inside") < INSIDE * F.col("times"), F.lit(True)))
 
     cut = lambda left, right: F.struct(_score(F.col("times"), F.col(left), F.col(right)).alias("score"), F.col(left).alias("l"), F.col(right).alias("r"))

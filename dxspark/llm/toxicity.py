@@ -1,9 +1,11 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are runs of five and of seven bytes, white space counting as a space and A to Z
-lower-cased.  Only terms that are clearly more frequent in toxic examples are
-kept, so what makes documents alike is what tells the classes apart.  The examples are
-an inverted index in blocks that knows each term's largest weight in every
+Terms are words: runs of letters and digits, with A to Z lower-cased and all
+characters outside ASCII as letters.  All terms of the examples count.  They weigh by TF-IDF, times
+how much likelier they are in toxic examples than in others, so that what makes texts alike is
+what tells the classes apart; terms that are no likelier there weigh nothing.
+
+The examples are an inverted index in blocks that knows each term's largest weight in every
 block.  A search goes through the blocks by their highest possible cosine and
 ends when no other block can hold a nearer example, so its result is exact.
 
@@ -12,8 +14,8 @@ fitted on the examples, each without its own vote, turns votes into
 probabilities.  The examples that voted are returned as evidence.
 
 Examples are a bounded sample: at most ``EXAMPLES`` labelled documents, half of
-them toxic if there are as many, and of equal texts one.  Every document is scored over its whole text.
-Documents without any kept term, such as null and empty texts, get the share of
+them toxic if there are as many, and of equal texts the one with the smallest id.  Every document is scored over its whole text.
+Documents without any term of weight, such as null and empty texts, get the share of
 toxic ones among such examples, and so do all if no label is given.
 """
 
@@ -28,53 +30,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dxspark.llm import text as tx
-from dxspark.session import checkpoint_root
 
-WIDTHS = (5, 7)
 EXAMPLES = 4_000
-#: Terms that are kept, at most.
-TERMS = 1_000
-#: Least likelihood ratio of a kept term: chance gives one in a billion terms so much.
-LEAST_RATIO = 37.0
 NEAREST = 15
-BLOCK = 128
+BLOCK = 64
+#: Examples that every term has beforehand, with the usual share of toxic ones, so that chance leans little.
+PRIOR = 20
 
-_FOLD = np.where(tx.BLANK, np.uint8(32), tx.LOWER)
+_WORD = np.zeros(256, bool)
+_WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 
 
-def _runs(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of the texts in a row, and where each text begins."""
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash of a term, count) for all terms of all texts in a row, by text."""
     data, at = tx.utf8(texts)
-    return tx.raw_windows(_FOLD[data], width), at
+    data = tx.LOWER[data]
+    word = np.zeros(len(data) + 2, bool)
+    word[1:-1] = _WORD[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[at] = True
+    start = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
+    end = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
+    key, which = np.unique(tx.hash_spans(data, start, end), return_inverse=True)
+    owner = np.searchsorted(at, start, "right") - 1
+    cell, count = np.unique(owner * max(1, len(key)) + which, return_counts=True)
+    owner, term = np.divmod(cell, max(1, len(key)))
+    return owner, key[term], count
+
+
+def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places from each start on, as many as its size."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 class Terms:
-    """Finds kept terms in texts; they weigh ``rarity`` times one and the log of their count, at unit length."""
+    """Terms with their weights; a text's vector has those times one and the log of the count, at unit length."""
 
-    def __init__(self, keys: np.ndarray, rarity: np.ndarray):
+    def __init__(self, keys: np.ndarray, weight: np.ndarray):
         order = np.argsort(keys)
-        self.keys, self.rarity = keys[order], rarity[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[(self.keys >> np.uint64(42)).astype(np.int64)] = True
-
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, term, weight) of all texts in a row, by text."""
-        n = len(self.keys) + 1
-        cells = [np.zeros(0, np.int64)]
-        for width in WIDTHS if len(self.keys) else ():
-            h, at = _runs(texts, width)
-            places = np.flatnonzero(self.maybe[(h >> np.uint64(42)).astype(np.int64)])
-            term = np.minimum(np.searchsorted(self.keys, h[places]), n - 2)
-            good = self.keys[term] == h[places]
-            places, term = places[good], term[good]
-            owner = np.searchsorted(at, places, "right") - 1
-            inside = places + width <= at[owner + 1]
-            cells.append(owner[inside] * n + term[inside])
-        cell, count = np.unique(np.concatenate(cells), return_counts=True)
-        owner, term = np.divmod(cell, n)
-        weight = self.rarity[term] * (1 + np.log(count)) if len(term) else np.zeros(0)
-        norm = np.sqrt(np.bincount(owner, weight**2, len(texts)))
-        return owner, term, weight / norm[owner] if len(term) else weight
+        self.keys, self.weight = keys[order], weight[order]
+
+    def vectors(self, owner: np.ndarray, key: np.ndarray, count: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, weight) of the terms that have weight, by text."""
+        term = np.minimum(np.searchsorted(self.keys, key), max(0, len(self.keys) - 1))
+        good = self.keys[term] == key if len(self.keys) else np.zeros(len(key), bool)
+        owner, term, count = owner[good], term[good], count[good]
+        weight = self.weight[term] * (1 + np.log(count))
+        return owner, term, weight / np.sqrt(np.bincount(owner, weight**2, texts))[owner]
+
+
+def weigh_terms(toxic: np.ndarray, owner: np.ndarray, key: np.ndarray) -> Terms:
+    """Terms of the examples that lean towards toxic ones; ``toxic`` has a label for each example."""
+    keys, which = np.unique(key, return_inverse=True)
+    both = np.bincount(which, minlength=len(keys))
+    bad = np.bincount(which, toxic[owner], len(keys))
+    n, share = len(toxic), toxic.mean()
+    lean = np.log((bad / share + PRIOR) / ((both - bad) / (1 - share) + PRIOR))
+    kept = lean > 1e-9
+    return Terms(keys[kept], (np.log((1 + n) / both) * lean)[kept])
 
 
 class Index:
@@ -89,40 +102,54 @@ class Index:
         place[rank] = np.arange(len(ids))
         self.ids, self.toxic = ids[rank], toxic[rank].astype(float)
         self.blocks = -(-len(ids) // BLOCK)
-        block, slot = np.divmod(place[owner], BLOCK)
-        # A term's postings in a block are a row, with zeros for examples without it.
-        self.postings = np.zeros((self.blocks, n_terms, BLOCK), np.float32)
-        self.postings[block, term, slot] = weight
-        self.most = self.postings.max(axis=2).T.astype(float)
+        # Postings ascend by term and place; those of a term in one block are a chunk.
+        order = np.lexsort((place[owner], term))
+        self.place, self.weight = place[owner][order], weight[order]
+        chunk, self.start = np.unique(term[order] * self.blocks + self.place // BLOCK, return_index=True)
+        self.size = np.diff(np.append(self.start, len(order)))
+        self.most = np.maximum.reduceat(self.weight, self.start) if len(order) else self.weight
+        self.block = chunk % self.blocks
+        self.first = np.searchsorted(chunk, np.arange(n_terms + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, nearest first and by place on ties."""
-        bound = weights @ self.most[terms]
-        found_at, found = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == k and bound[block] < found[-1] - 1e-12:
+        chunks = self.first[terms + 1] - self.first[terms]
+        at, weight = _spans(self.first[terms], chunks), np.repeat(weights, chunks)
+        block = self.block[at]
+        bound = np.bincount(block, weight * self.most[at], self.blocks)
+        found_at, found, step = np.zeros(0, np.int64), np.zeros(0), 2
+        order = np.argsort(-bound, kind="stable")
+        while len(order):
+            least = found[-1] - 1e-9 if len(found) == k else 0.0
+            some, order = order[:step], order[step:]
+            some = some[bound[some] > max(0.0, least)]
+            if not len(some):
                 break
-            cosine = weights @ self.postings[block, terms]
-            some = np.flatnonzero(cosine)
-            places = block * BLOCK + some
-            keep = places != without
-            found_at, found = np.append(found_at, places[keep]), np.append(found, cosine[some[keep]])
+            here = np.isin(block, some) if len(some) < self.blocks else slice(None)
+            size = self.size[at[here]]
+            postings = _spans(self.start[at[here]], size)
+            cosine = np.bincount(self.place[postings], np.repeat(weight[here], size) * self.weight[postings], len(self.ids))
+            if without is not None:
+                cosine[without] = 0
+            places = np.flatnonzero(cosine)
+            found_at, found = np.append(found_at, places), np.append(found, cosine[places])
             best = np.lexsort((found_at, -found.round(12)))[:k]
             found_at, found = found_at[best], found[best]
+            step *= 4
         return found_at, found
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         return float(cosines @ self.toxic[places] / cosines.sum())
 
 
-def _fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve from votes to probabilities, with smoothed targets."""
+def _fit_curve(votes: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of the logistic curve from votes to probabilities, with smoothed targets; examples count ``times``."""
     n1, n0 = toxic.sum(), (1 - toxic).sum()
     goal = np.where(toxic > 0, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     x, w = np.column_stack([votes - 0.5, np.ones(len(votes))]), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (goal - p) - 1e-3 * w)
+        w += np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (times * (goal - p)) - 1e-3 * w)
     return float(w[0]), float(w[1])
 
 
@@ -135,72 +162,47 @@ class Model(NamedTuple):
 
 def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     """Fit on ``labels`` (doc_id, toxic 0 or 1) of documents; null labels are left out."""
-    checkpoint_root(docs.sparkSession)
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = lambda df: df.orderBy(F.xxhash64("doc_id"), "doc_id")
     bad = order(known.filter("toxic = 1")).limit(examples // 2)
     sample = bad.union(order(known.filter("toxic = 0")).limit(examples // 2)).dropDuplicates(["doc_id"])
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["text", "toxic"])
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, toxic, of = [], [], np.zeros(2, np.int64)
         for rows in batches:
-            label = rows["toxic"].to_numpy()
-            of += np.bincount(label, minlength=2)
             for i, j in tx.pieces(rows["text"]):
-                for width in WIDTHS:
-                    h, at = _runs(rows["text"][i:j], width)
-                    for d, (a, b) in enumerate(zip(at, at[1:])):
-                        one = np.unique(h[a : max(a, b - width + 1)])
-                        keys.append(one)
-                        toxic.append(np.full(len(one), label[i + d], bool))
-        if keys:
-            found, which = np.unique(np.concatenate(keys), return_inverse=True)
-            bad = np.bincount(which, np.concatenate(toxic), len(found)).astype(np.int64)
-            both = np.bincount(which, minlength=len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(found.view(np.int64), 0)), pa.array(np.append(both - bad, of[0])), pa.array(np.append(bad, of[1])), pa.array(np.append(np.zeros(len(found), bool), True))], ["key", "clean", "toxic", "whole"])
-
-    counts = chosen.select("text", "toxic").mapInArrow(count, "key long, clean long, toxic long, whole boolean").groupBy("whole", "key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
-    totals = counts.filter("whole").first()
-    clean, bad = (totals["clean"], totals["toxic"]) if totals else (0, 0)
-    if not clean or not bad:
-        return Model(Terms(np.zeros(0, np.uint64), np.zeros(0)), None, (0.0, 0.0), bad / (clean + bad) if clean + bad else 0.0)
-    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
-    both, all_ = F.col("clean") + F.col("toxic"), clean + bad
-    ratio = 2 * (part(F.col("toxic"), both * bad / all_) + part(F.col("clean"), both * clean / all_) + part(bad - F.col("toxic"), (all_ - both) * bad / all_) + part(clean - F.col("clean"), (all_ - both) * clean / all_))
-    more = F.col("toxic") * clean > F.col("clean") * bad
-    kept = counts.filter("not whole").select("key", "clean", "toxic", both.alias("both"), ratio.alias("ratio")).filter((F.col("ratio") > LEAST_RATIO) & more).orderBy(F.desc("ratio"), "key").limit(TERMS).collect()
-    terms = Terms(np.array([r["key"] for r in kept], np.int64).view(np.uint64), np.log((1 + all_) / np.array([r["both"] for r in kept], float)))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for i, j in tx.pieces(rows["text"]):
-                owner, term, weight = terms.vectors(rows["text"][i:j])
+                owner, key, times = count_terms(rows["text"][i:j])
                 at = pa.array(np.searchsorted(owner, np.arange(j - i + 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"][i:j], rows["toxic"][i:j], pa.ListArray.from_arrays(at, pa.array(term)), pa.ListArray.from_arrays(at, pa.array(weight))], ["doc_id", "toxic", "terms", "weights"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"][i:j], rows["toxic"][i:j], pa.ListArray.from_arrays(at, pa.array(key.view(np.int64))), pa.ListArray.from_arrays(at, pa.array(times))], ["doc_id", "toxic", "terms", "times"])
 
-    rows = chosen.select("doc_id", "text", "toxic").mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, weights array<double>").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["terms"]))
-    some = [r for r in rows if r["terms"]]
-    none = [r["toxic"] for r in rows if not r["terms"]]
+    # One row for each example, with its distinct terms.
+    rows = chosen.select("doc_id", "text", "toxic").mapInArrow(count, "doc_id long, toxic int, terms array<long>, times array<long>").toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    clean, bad = (toxic == 0).sum(), (toxic == 1).sum()
+    if not clean or not bad:
+        return Model(Terms(np.zeros(0, np.uint64), np.zeros(0)), None, (0.0, 0.0), float(bad / (clean + bad)) if clean + bad else 0.0)
+    owner = np.repeat(np.arange(len(ids)), pa.compute.list_value_length(rows["terms"]).to_numpy())
+    flat = lambda name: pa.concat_arrays([c.flatten() for c in rows[name].chunks]).to_numpy()
+    key, times = flat("terms").view(np.uint64), flat("times")
+    model = weigh_terms(toxic.astype(float), owner, key)
+    owner, term, weight = model.vectors(owner, key, times, len(ids))
     # Sampling takes half of its examples from each class, so shares are weighed back.
     real = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    scale = {0: real.get(0, 0) / clean, 1: real.get(1, 0) / bad}
-    weight = sum(scale[t] for t in none)
-    without = (sum(scale[t] * t for t in none) + 0.5) / (weight + 1)
-    if not some:
-        return Model(terms, None, (0.0, 0.0), without)
-    size = [len(r["terms"]) for r in some]
-    flat = lambda name: np.array([x for r in some for x in r[name]])
-    index = Index(np.repeat(np.arange(len(some)), size), flat("terms"), flat("weights"), np.array([r["doc_id"] for r in some]), np.array([r["toxic"] for r in some]), len(terms.keys))
-    votes, label = [], []
-    where = {int(d): p for p, d in enumerate(index.ids)}
-    for r in some:
-        near = index.nearest(np.array(r["terms"]), np.array(r["weights"]), NEAREST, without=where[r["doc_id"]])
+    scale = np.array([real.get(0, 0) / clean, real.get(1, 0) / bad])
+    none = toxic[np.bincount(owner, minlength=len(ids)) == 0]
+    without = float(((scale[none] * none).sum() + 0.5) / (scale[none].sum() + 1))
+    if not len(owner):
+        return Model(model, None, (0.0, 0.0), without)
+    some, owner = np.unique(owner, return_inverse=True)
+    index = Index(owner, term, weight, ids[some], toxic[some], len(model.keys))
+    at, votes, label = np.searchsorted(owner, np.arange(len(some) + 1)), [], []
+    own = np.lexsort((index.toxic, index.ids))  # where the examples, by id and label, lie in the index
+    for i in range(len(some)):
+        near = index.nearest(term[at[i] : at[i + 1]], weight[at[i] : at[i + 1]], NEAREST, without=int(own[i]))
         if len(near[0]):
             votes.append(index.vote(*near))
-            label.append(r["toxic"])
-    return Model(terms, index, _fit_curve(np.array(votes), np.array(label, float)) if votes else (0.0, 0.0), without)
+            label.append(toxic[some[i]])
+    return Model(model, index, _fit_curve(np.array(votes), np.array(label, float), scale[label] / scale[label].mean()) if votes else (0.0, 0.0), without)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -212,7 +214,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         terms, index, (slope, shift), without = shared.value
         for rows in batches:
             for i, j in tx.pieces(rows["text"]):
-                owner, term, weight = terms.vectors(rows["text"][i:j])
+                owner, term, weight = terms.vectors(*count_terms(rows["text"][i:j]), j - i)
                 scores, voters = np.full(j - i, without), [[] for _ in range(j - i)]
                 at = np.searchsorted(owner, np.arange(j - i + 1))
                 for d in np.unique(owner) if index else []:
