@@ -57,15 +57,17 @@ def conflicting_records(raw: DataFrame, diagnosis: str = "diagnosis") -> DataFra
     )
 
 
-def clean_rows(raw: DataFrame, features: Sequence[str] | None = None, diagnosis: str = "diagnosis") -> DataFrame:
+def clean_rows(
+    raw: DataFrame, features: Sequence[str] | None = None, diagnosis: str = "diagnosis", keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per clean id: label maps, every feature is a number, the id has no differing row.
 
-    Output: id, label and the feature columns.
+    Output: id, label, the columns in ``keep`` and the feature columns.
     """
     features = list(features) if features is not None else feature_names()
     one = deduplicate(raw)
     lab = encode_label(F.col(diagnosis))
-    return one.where(lab.isNotNull() & all_numbers(features)).select("id", lab.alias("label"), *features)
+    return one.where(lab.isNotNull() & all_numbers(features)).select("id", lab.alias("label"), *keep, *features)
 
 
 REASONS = ["unmapped_label", "missing_feature", "conflicting_id", "duplicate"]

@@ -16,9 +16,12 @@ def _bundle(spark: SparkSession, data_dir: str, model_id: int):
     return load_bundles(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "scalers"), [model_id])[model_id]
 
 
-def score_stream(spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, max_files: int | None = None) -> DataFrame:
-    """Every delivery scored by the production model through a restartable stream."""
-    out = run_folder(spark, "score_stream")
+def score_stream(spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, max_files: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every delivery scored by the production model through a restartable stream.
+
+    With the ``out_dir`` of an earlier call, only files that are new since then are scored, and all scores are returned.
+    """
+    out = out_dir or run_folder(spark, "score_stream")
     net, scaler = _bundle(spark, data_dir, model_id)
     st.score_stream(st.read_stream(spark, data_dir, max_files=max_files), net, scaler, f"{out}/scored", f"{out}/checkpoint")
     return spark.read.schema("id long, measured_at timestamp, received_at timestamp, score double, prediction int").parquet(
@@ -26,18 +29,18 @@ def score_stream(spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_
     )
 
 
-def stream_dedup_arrivals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """One row per arrived id from its earliest delivery, with its delivery count."""
-    out = run_folder(spark, "stream_dedup")
+def stream_dedup_arrivals(spark: SparkSession, data_dir: str, max_files: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """One row per arrived id from its earliest delivery, with its delivery count; ``out_dir`` continues an earlier call."""
+    out = out_dir or run_folder(spark, "stream_dedup")
     st.dedup_stream(st.read_stream(spark, data_dir, max_files=max_files), f"{out}/changes", f"{out}/checkpoint")
     return st.current_records(spark, f"{out}/changes")
 
 
 def stream_hourly_positive_rate(
-    spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, max_files: int | None = None
+    spark: SparkSession, data_dir: str, model_id: int = PRODUCTION_MODEL, max_files: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Per UTC hour of measurement: records, scored, positives and the positive rate."""
-    out = run_folder(spark, "stream_hourly")
+    """Per UTC hour of measurement: records, scored, positives and the positive rate; ``out_dir`` continues an earlier call."""
+    out = out_dir or run_folder(spark, "stream_hourly")
     net, scaler = _bundle(spark, data_dir, model_id)
     st.hourly_stream(st.read_stream(spark, data_dir, max_files=max_files), net, scaler, f"{out}/changes", f"{out}/checkpoint")
     return st.current_windows(spark, f"{out}/changes")

@@ -6,7 +6,9 @@ directory and returns what it reports.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,14 @@ from dxspark.operators import evaluation as ev
 from dxspark.operators.early_stopping import StoppingRules
 from dxspark.operators.network import Network
 from dxspark.operators.prepare import Prepared, prepare_records
+from dxspark.operators.scaling import Scaler
 from dxspark.operators.scoring import load_bundles, probabilities_long
 from dxspark.operators.split import TRAIN, VALID
 from dxspark.operators.training import FitConfig, fit, fit_many, history_frame, run_epoch, training_rows, epoch_order
-from dxspark.schema import DEFAULT_THRESHOLDS, N_FEATURES, feature_names
+from dxspark.schema import DEFAULT_THRESHOLD, DEFAULT_THRESHOLDS, N_FEATURES, feature_names
 from dxspark.session import run_folder, ship_package
 from dxspark.sources.bundle import Bundle, load_bundle, save_bundle
+from dxspark.sources.fs import exists
 from dxspark.sources.raw_csv import read_raw
 from dxspark.sources.splits import as_vectors, read_split, split_counts, write_splits
 from dxspark.sources.tables import read_table
@@ -103,22 +107,32 @@ def _config(epochs: int, early_stopping: bool, settings: dict) -> FitConfig:
     return FitConfig(epochs=epochs, early_stopping=early_stopping, **settings)
 
 
+def _train(spark: SparkSession, p: Prepared, config: FitConfig, resume: bool = False, **kw) -> DataFrame:
+    """Train on a prepared table, save history and bundle 0 in its folder, and return the history."""
+    if not resume:
+        spark.createDataFrame([(json.dumps(asdict(config)),)], "config string").coalesce(1).write.parquet(f"{p.out_dir}/settings")
+    data = _rows(spark, p)
+    try:
+        res = fit(data, config, f"{p.out_dir}/run", resume=resume, **kw)
+    finally:
+        data.release()
+    _save_result(spark, p, res.net, DEFAULT_THRESHOLD)
+    history_frame(spark, res).write.mode("errorifexists").parquet(f"{p.out_dir}/history")
+    return spark.read.parquet(f"{p.out_dir}/history")
+
+
 def train_model(spark: SparkSession, data_dir: str, epochs: int = 100, out_dir: str | None = None, **settings) -> DataFrame:
     """Train a class-weighted 30-32-16-2 network for a fixed number of epochs and save it.
 
     Other ``settings`` are those of `FitConfig`, such as ``hidden_dims``,
     ``learning_rate`` or ``batch_size``.  The model is saved as bundle 0 in
     ``<out_dir>/bundles``, which `evaluate_model` and `tune_threshold` can read.
+    If the run is interrupted, `resume_training` finishes it from ``out_dir``.
     """
     config = _config(epochs, False, settings)
     p = _prepare(spark, data_dir, "train", out_dir=out_dir)
-    data = _rows(spark, p)
-    try:
-        res = fit(data, config, f"{p.out_dir}/run")
-    finally:
-        data.release()
-    history_frame(spark, res).write.mode("errorifexists").parquet(f"{p.out_dir}/history")
-    return _save_result(spark, p, res.net, 0.4).model.select("layer", "unit", "weights", "bias")
+    _train(spark, p, config)
+    return load_bundle(spark, f"{p.out_dir}/bundles", 0).model.select("layer", "unit", "weights", "bias")
 
 
 def train_with_early_stopping(
@@ -130,16 +144,7 @@ def train_with_early_stopping(
     ``out_dir`` and ``settings`` are those of `train_model`; ``rules`` holds stopping settings by name.
     """
     config = _config(epochs, True, settings)
-    p = _prepare(spark, data_dir, "train_es", out_dir=out_dir)
-    data = _rows(spark, p)
-    try:
-        res = fit(data, config, f"{p.out_dir}/run")
-    finally:
-        data.release()
-    hist = history_frame(spark, res)
-    hist.write.mode("errorifexists").parquet(f"{p.out_dir}/history")
-    _save_result(spark, p, res.net, 0.4)
-    return spark.read.parquet(f"{p.out_dir}/history")
+    return _train(spark, _prepare(spark, data_dir, "train_es", out_dir=out_dir), config)
 
 
 def train_epoch(spark: SparkSession, data_dir: str, model_id: int = 1, epoch: int = 0) -> DataFrame:
@@ -207,8 +212,6 @@ def epoch_shuffle(spark: SparkSession, data_dir: str, epochs: int = 2, seed: int
 def _sweep_valid(spark: SparkSession, p: Prepared, net: Network, thresholds=None):
     ths = list(thresholds or DEFAULT_THRESHOLDS)
     valid = p.table(spark).where(F.col("split") == VALID)
-    from dxspark.operators.scaling import Scaler
-
     identity = Scaler(tuple(p.features), tuple(0.0 for _ in p.features), tuple(1.0 for _ in p.features))
     scored = probabilities_long(valid, {0: (net, identity)}, keep=["id", "label"], features=p.features)
     scored = scored.select("id", "label", F.col("model_id"), F.col("p1").alias("score"))
@@ -243,21 +246,27 @@ def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_tune_report(spark, p)
 
 
-def resume_training(spark: SparkSession, data_dir: str, epochs: int = 40, interrupt_at: int = 15) -> DataFrame:
-    """Interrupt a training run after ``interrupt_at`` epochs, resume it from its saved state,
-    and return the finished per-epoch history (identical to an uninterrupted run)."""
-    p = _prepare(spark, data_dir, "resume")
-    data = _rows(spark, p)
-    run = f"{p.out_dir}/run"
-    cfg = FitConfig(epochs=epochs)
-    try:
-        fit(data, cfg, run, save_every=5, stop_after=interrupt_at)
-        res = fit(data, cfg, run, save_every=5, resume=True)
-    finally:
-        data.release()
-    hist = history_frame(spark, res)
-    hist.write.mode("errorifexists").parquet(f"{p.out_dir}/history")
-    return spark.read.parquet(f"{p.out_dir}/history")
+def resume_training(spark: SparkSession, data_dir: str, epochs: int = 40, interrupt_at: int = 15, out_dir: str | None = None) -> DataFrame:
+    """Finish an interrupted training run from its last saved epoch, as if it had never stopped, and return its history.
+
+    ``out_dir`` is the folder of a run of `train_model` or `train_with_early_stopping`, which
+    keeps its own table and settings.  Without it, a new run is interrupted after ``interrupt_at`` epochs and finished.
+    """
+    if out_dir is None:
+        p = _prepare(spark, data_dir, "resume")
+        config = FitConfig(epochs=epochs)
+        data = _rows(spark, p)
+        try:
+            fit(data, config, f"{p.out_dir}/run", save_every=5, stop_after=interrupt_at)
+        finally:
+            data.release()
+        return _train(spark, p, config, resume=True, save_every=5)
+    if exists(spark, f"{out_dir}/history/_SUCCESS"):
+        return spark.read.parquet(f"{out_dir}/history")
+    settings = json.loads(spark.read.parquet(f"{out_dir}/settings").first()["config"])
+    scaler = Scaler.from_df(spark.read.parquet(f"{out_dir}/scaler"))
+    config = FitConfig(**{**settings, "hidden_dims": tuple(settings["hidden_dims"]), "rules": StoppingRules(**settings["rules"])})
+    return _train(spark, Prepared(f"{out_dir}/prepared", scaler, list(scaler.features), out_dir), config, resume=True)
 
 
 def train_run_grid(spark: SparkSession, data_dir: str, configs_per_job: int = 32) -> DataFrame:

@@ -24,6 +24,13 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """All versions below ``path`` that were written to the end, oldest first."""
+    p, fs = _fs(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return [f"{path.rstrip('/')}/{n}" for n in names if n.startswith("version=") and exists(spark, f"{path.rstrip('/')}/{n}/_SUCCESS")]
+
+
 def newest(spark: SparkSession, path: str, last: str = "") -> str | None:
     """The newest complete version below ``path``: one whose table ``last``, written last, is complete."""
     p, fs = _fs(spark, path)

@@ -4,6 +4,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dxspark.operators.scoring import load_bundles
 from dxspark.plans import models as mq
@@ -135,3 +136,23 @@ def test_folder_table_streams_like_a_single_file(spark, sf0001, tmp_path):
         source.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / f"{name}-state")).trigger(availableNow=True).start(str(tmp_path / name)).awaitTermination()
     one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("file", "folder"))
     assert one.count() == rows.count() and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["score_stream", "stream_dedup_arrivals", "stream_hourly_positive_rate"])
+def test_jobs_continue_an_earlier_stream(spark, sf0001, tmp_path, name):
+    job, table = getattr(q, name), tmp_path / "tables" / "arrivals.parquet"
+    rows = spark.read.parquet(f"{sf0001}/arrivals.parquet")
+    for t in ("models", "scalers"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(str(tmp_path / "tables" / f"{t}.parquet"))
+    early = rows.where("id % 2 = 0")
+    early.write.parquet(str(table))
+    first = job(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "run")).count()
+    rows.where("id % 2 = 1").write.mode("append").parquet(str(table))
+    both = job(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "run"))
+    whole = job(spark, sf0001)
+    assert 0 < first < both.count()
+    if name == "score_stream":  # sums in batches of other sizes differ in their last bits
+        both, whole = (df.withColumn("score", F.round("score", 9)) for df in (both, whole))
+    assert both.exceptAll(whole).isEmpty() and whole.exceptAll(both).isEmpty()
+    if name == "score_stream":  # nothing was scored again
+        assert first == early.count() and both.count() == rows.count()

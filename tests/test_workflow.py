@@ -182,3 +182,20 @@ def test_train_save_and_evaluate_through_jobs(spark, sf0001, tmp_path):
     report = models.evaluate_model(spark, sf0001, 0, swept["threshold"], bundles=bundles).first()
     assert (report["tp"], report["fp"], report["fn"], report["tn"]) == (swept["tp"], swept["fp"], swept["fn"], swept["tn"])
     assert report["accuracy"] > 0.8
+
+
+def test_interrupted_training_is_finished_from_its_folder(spark, sf0001, tmp_path, monkeypatch):
+    import dxspark.plans.workflow as w
+
+    whole = w.train_with_early_stopping(spark, sf0001, epochs=24, hidden_dims=(8,), out_dir=str(tmp_path / "whole"))
+    fit = w.fit
+    monkeypatch.setattr(w, "fit", lambda *a, **kw: (fit(*a, **kw, stop_after=13), 1 / 0))  # broken off after 13 epochs
+    with pytest.raises(ZeroDivisionError):
+        w.train_with_early_stopping(spark, sf0001, epochs=24, hidden_dims=(8,), out_dir=str(tmp_path / "cut"))
+    seen = []
+    monkeypatch.setattr(w, "fit", lambda *a, **kw: (seen.append(kw), fit(*a, **kw))[1])
+    for _ in range(2):  # the second call finds it finished
+        done = w.resume_training(spark, sf0001, out_dir=str(tmp_path / "cut"))
+        assert sorted(map(tuple, done.collect())) == sorted(map(tuple, whole.collect()))
+    assert len(seen) == 1
+    assert w.load_bundle(spark, str(tmp_path / "cut" / "bundles"), 0).model.exceptAll(w.load_bundle(spark, str(tmp_path / "whole" / "bundles"), 0).model).isEmpty()
