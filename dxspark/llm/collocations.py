@@ -46,9 +46,9 @@ UNKNOWN = "und"
 #: Bits of a run's hash that choose its place in the bitmap of frequent ones.
 BITS = 26
 #: Distinct runs that a task holds before it passes them on.
-HELD = 4_000_000
+HELD = 3_000_000
 #: Arcs that a task holds before it passes them on.
-HELD_ARCS = 3_000_000
+HELD_ARCS = 1_500_000
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 32]] = True
