@@ -6,7 +6,8 @@ how much likelier they are in toxic examples than in others, so that what makes
 what tells the classes apart; terms that are no likelier there weigh nothing.
 
 The examples are an inverted index in blocks that knows each term's largest weight in every
-block.  A search goes through the blocks by their highest possible cosine and
+block.  Terms that many examples have are rows of a matrix instead, and are added up first.
+A search then goes through the blocks by their highest possible cosine and
 ends when no other block can hold a nearer example, so its result is exact.
 
 The nearest examples vote with their cosines as weights, and a logistic curve
@@ -34,6 +35,8 @@ from dxspark.llm import text as tx
 EXAMPLES = 4_000
 NEAREST = 15
 BLOCK = 64
+#: Terms in more than one of so many examples count as frequent.
+OFTEN = 16
 #: Examples that every term has beforehand, with the usual share of toxic ones, so that chance leans little.
 PRIOR = 20
 
@@ -102,6 +105,13 @@ class Index:
         place[rank] = np.arange(len(ids))
         self.ids, self.toxic = ids[rank], toxic[rank].astype(float)
         self.blocks = -(-len(ids) // BLOCK)
+        often = np.flatnonzero(np.bincount(term, minlength=n_terms) * OFTEN > len(ids))
+        self.row = np.full(n_terms, -1)
+        self.row[often] = np.arange(len(often))
+        dense = self.row[term] >= 0
+        self.rows = np.zeros((len(often), self.blocks * BLOCK), np.float32)
+        self.rows[self.row[term[dense]], place[owner[dense]]] = weight[dense]
+        owner, term, weight = owner[~dense], term[~dense], weight[~dense]
         # Postings ascend by term and place; those of a term in one block are a chunk.
         order = np.lexsort((place[owner], term))
         self.place, self.weight = place[owner][order], weight[order]
@@ -113,27 +123,33 @@ class Index:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, nearest first and by place on ties."""
+        row = self.row[terms]
+        common = weights[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]
+        terms, weights = terms[row < 0], weights[row < 0]
         chunks = self.first[terms + 1] - self.first[terms]
         at, weight = _spans(self.first[terms], chunks), np.repeat(weights, chunks)
         block = self.block[at]
-        bound = np.bincount(block, weight * self.most[at], self.blocks)
+        bound = np.bincount(block, weight * self.most[at], self.blocks) + common.reshape(-1, BLOCK).max(axis=1)
         found_at, found, step = np.zeros(0, np.int64), np.zeros(0), 2
         order = np.argsort(-bound, kind="stable")
         while len(order):
-            least = found[-1] - 1e-9 if len(found) == k else 0.0
+            least = found[-1] - 1e-6 if len(found) == k else 0.0
             some, order = order[:step], order[step:]
             some = some[bound[some] > max(0.0, least)]
             if not len(some):
                 break
-            here = np.isin(block, some) if len(some) < self.blocks else slice(None)
+            inside = np.zeros(self.blocks, bool)
+            inside[some] = True
+            here = inside[block]
             size = self.size[at[here]]
             postings = _spans(self.start[at[here]], size)
             cosine = np.bincount(self.place[postings], np.repeat(weight[here], size) * self.weight[postings], len(self.ids))
+            cosine = np.where(np.repeat(inside, BLOCK), common, 0)[: len(self.ids)] + cosine
             if without is not None:
                 cosine[without] = 0
             places = np.flatnonzero(cosine)
             found_at, found = np.append(found_at, places), np.append(found, cosine[places])
-            best = np.lexsort((found_at, -found.round(12)))[:k]
+            best = np.lexsort((found_at, -found.round(6)))[:k]
             found_at, found = found_at[best], found[best]
             step *= 4
         return found_at, found

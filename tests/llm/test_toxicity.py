@@ -70,5 +70,5 @@ def test_search_equals_all_cosines():
         mine = vectors[0] == i
         places, cosine = index.nearest(vectors[1][mine], vectors[2][mine], 10, without=int(np.flatnonzero(index.ids == i)[0]))
         every = sorted((sum(x * v.get(w, 0) for w, x in plain[i].items()) for j, v in enumerate(plain) if j != i), reverse=True)
-        assert np.allclose(np.append(cosine, np.zeros(10 - len(cosine))), every[:10])
+        assert np.allclose(np.append(cosine, np.zeros(10 - len(cosine))), every[:10], atol=1e-6)
         assert len(set(places)) == len(places)
