@@ -37,6 +37,8 @@ NEAREST = 15
 BLOCK = 64
 #: Terms in more than one of so many examples count as frequent.
 OFTEN = 16
+#: Texts whose frequent terms are added up at once.
+TOGETHER = 256
 #: Examples that every term has beforehand, with the usual share of toxic ones, so that chance leans little.
 PRIOR = 20
 
@@ -121,11 +123,23 @@ class Index:
         self.block = chunk % self.blocks
         self.first = np.searchsorted(chunk, np.arange(n_terms + 1) * self.blocks)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples, nearest first and by place on ties."""
+    def common(self, owner: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+        """What frequent terms add to the cosine of each text with each example."""
         row = self.row[terms]
-        common = weights[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]
-        terms, weights = terms[row < 0], weights[row < 0]
+        often = row >= 0
+        vectors = np.zeros((texts, len(self.rows)), np.float32)
+        vectors[owner[often], row[often]] = weights[often]
+        return vectors @ self.rows
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int | None = None, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the k nearest examples, nearest first and by place on ties.
+
+        ``common`` can give the text's row of that method's result for many texts.
+        """
+        if common is None:
+            common = self.common(np.zeros(len(terms), np.int64), terms, weights, 1)[0]
+        rare = self.row[terms] < 0
+        terms, weights = terms[rare], weights[rare]
         chunks = self.first[terms + 1] - self.first[terms]
         at, weight = _spans(self.first[terms], chunks), np.repeat(weights, chunks)
         block = self.block[at]
@@ -233,8 +247,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 owner, term, weight = terms.vectors(*count_terms(rows["text"][i:j]), j - i)
                 scores, voters = np.full(j - i, without), [[] for _ in range(j - i)]
                 at = np.searchsorted(owner, np.arange(j - i + 1))
-                for d in np.unique(owner) if index else []:
-                    places, cosines = index.nearest(term[at[d] : at[d + 1]], weight[at[d] : at[d + 1]], NEAREST)
+                for d in range(j - i) if index else ():
+                    if d % TOGETHER == 0:
+                        some = slice(at[d], at[min(d + TOGETHER, j - i)])
+                        common = index.common(owner[some] - d, term[some], weight[some], min(TOGETHER, j - i - d))
+                    if at[d] == at[d + 1]:
+                        continue
+                    places, cosines = index.nearest(term[at[d] : at[d + 1]], weight[at[d] : at[d + 1]], NEAREST, common=common[d % TOGETHER])
                     if len(places):
                         scores[d] = 1 / (1 + np.exp(-slope * (index.vote(places, cosines) - 0.5) - shift))
                         voters[d] = [{"doc_id": int(index.ids[p]), "cosine": float(c), "toxic": int(index.toxic[p])} for p, c in zip(places, cosines)]
