@@ -75,8 +75,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix sources to target weights and report, from the mixed copies, how many words of every document they hold."""
-    planned = mixing.plan_mix(_table(spark, data_dir).select("doc_id", "text", "source"))
-    copies = mixing.deal_copies(planned.withColumn("row", F.monotonically_increasing_id()), "mix")
+    planned, cells = mixing.plan_mix(_table(spark, data_dir).select("doc_id", "text", "source"))
+    copies = mixing.deal_copies(planned.withColumn("row", F.monotonically_increasing_id()), "mix", cells=cells)
     found = copies.groupBy("row", "doc_id", "mix.size", "mix.source_size", "mix.target").agg(
         F.sum(mixing.count_words(F.col("text"))).alias("taken"), F.sort_array(F.collect_list("draw.shard")).alias("shards")
     )

@@ -5,7 +5,8 @@ target is met, which cuts it into blocks of words.  A splitting tree deals
 exact numbers of each source's blocks to the output shards: at each node the
 mix of the left half is drawn from the multivariate hypergeometric
 distribution.  Every shard then takes its own blocks from a permutation of the
-source's blocks and shuffles what it holds.
+source's blocks and shuffles what it holds.  Large shards are cut into cells by
+the random place of each copy, so that no task sorts a whole shard.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dxspark.llm.frames import free_name, small_table
 from dxspark.llm.hypergeometric import split_tree
+from dxspark.session import run_folder
 
 #: Weights of the sources in ascending order, over and over.
 WEIGHTS = (5, 2, 1)
@@ -29,6 +31,8 @@ SHARD_BLOCKS = 100
 MOST_BLOCKS = 10**9
 #: Rows of a source that one task orders, at most about.
 RANGE_ROWS = 200_000
+#: Words that one task shuffles, at most about.
+CELL_WORDS = 10_000_000
 
 
 def targets(sizes: list[int], weights: list[float], most: float = MOST) -> list[float]:
@@ -50,8 +54,8 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[float, ...] = WEIGHTS, size: Column | None = None) -> DataFrame:
-    """``docs`` with a column ``mix`` (underscores are added if the name is taken).
+def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[float, ...] = WEIGHTS, size: Column | None = None) -> tuple[DataFrame, int]:
+    """``docs`` with a column ``mix`` (underscores are added if the name is taken), and the number of cells that a shard needs.
 
     It holds size (the document's words), source_size, target (words that the
     mix takes from its source) and draws: the shard, random place and words of
@@ -73,6 +77,9 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
     range_ = lambda doc_id: F.pmod(at(doc_id), F.lit(ranges)).cast("int")
 
     held = slim.groupBy("source", range_(F.col("doc_id")).alias("range")).agg(F.sum("size").alias("words"))
+    path = run_folder(spark, "mixing") + "/ranges"  # so that the texts are counted once for it
+    held.write.parquet(path)
+    held = spark.read.schema(held.schema).parquet(path)
     sources = sorted(held.groupBy("source").agg(F.sum("words")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in sources]
     goals = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
@@ -109,11 +116,12 @@ def plan_mix(docs: DataFrame, shards: int = 16, seed: int = 1, weights: tuple[fl
         F.col("size").alias("words"),
     )
     draws = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), drawn)).otherwise(F.array().cast("array<struct<shard:int,place:bigint,words:bigint>>"))
-    return rows.select("row.*", F.struct("size", "source_size", "target", draws.alias("draws")).alias(name))
+    planned = rows.select("row.*", F.struct("size", "source_size", "target", draws.alias("draws")).alias(name))
+    return planned, max(1, -(-sum(sizes) // (shards * CELL_WORDS)))
 
 
-def deal_copies(planned: DataFrame, name: str, shards: int = 16) -> DataFrame:
-    """The copies that a plan draws, a shard to a partition, shuffled within.
+def deal_copies(planned: DataFrame, name: str, shards: int = 16, cells: int = 1) -> DataFrame:
+    """The copies that a plan draws, in random order within their shard; each shard fills ``cells`` partitions in a row.
 
     ``planned`` comes from ``plan_mix`` with the plan in column ``name``; a
     column ``draw`` (underscores are added if the name is taken) is put last.
@@ -122,11 +130,12 @@ def deal_copies(planned: DataFrame, name: str, shards: int = 16) -> DataFrame:
     draw = free_name(planned, "draw")
     drawn = planned.withColumn(draw, F.explode_outer(f"{name}.draws")).withColumn("text", F.when(F.col(draw).isNotNull(), F.col("text")))
     shard = F.coalesce(F.col(f"{draw}.shard"), F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    return drawn.repartitionById(shards, shard).sortWithinPartitions(f"{draw}.place")
+    cell = F.pmod(F.xxhash64(F.coalesce(f"{draw}.place", "doc_id")), F.lit(cells)).cast("int")
+    return drawn.repartitionById(shards * cells, shard * cells + cell).sortWithinPartitions(f"{draw}.place")
 
 
 def mixed(docs: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
-    """The mix itself: the drawn documents with the columns of ``docs``, a shard to a partition, shuffled within."""
-    planned = plan_mix(docs, shards, seed)
-    copies = deal_copies(planned, planned.columns[-1], shards)
+    """The mix itself: the drawn documents with the columns of ``docs``, shard after shard, each in random order."""
+    planned, cells = plan_mix(docs, shards, seed)
+    copies = deal_copies(planned, planned.columns[-1], shards, cells)
     return copies.filter(F.col(copies.columns[-1]).isNotNull()).select(*docs.columns)
