@@ -48,19 +48,18 @@ class Network:
     def copy(self) -> "Network":
         return Network([w.copy() for w in self.weights], [b.copy() for b in self.biases])
 
-    def forward(self, x: np.ndarray) -> np.ndarray:
-        """Class probabilities: hidden layers max(0, z), softmax after subtracting the row maximum."""
-        a = x
-        last = len(self.weights) - 1
+    def last_layer(self, x: np.ndarray) -> np.ndarray:
+        """Sums of the last layer, before softmax; hidden layers are max(0, z)."""
+        z = x
         for j, (w, b) in enumerate(zip(self.weights, self.biases)):
-            z = a @ w + b
-            if j < last:
-                a = np.maximum(z, 0.0)
-            else:
-                z = z - z.max(axis=1, keepdims=True)
-                e = np.exp(z)
-                a = e / e.sum(axis=1, keepdims=True)
-        return a
+            z = (np.maximum(z, 0.0) if j else z) @ w + b
+        return z
+
+    def forward(self, x: np.ndarray) -> np.ndarray:
+        """Class probabilities: softmax of the last layer, after subtracting the row maximum."""
+        z = self.last_layer(x)
+        e = np.exp(z - z.max(axis=1, keepdims=True))
+        return e / e.sum(axis=1, keepdims=True)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([np.concatenate([w.ravel(), b.ravel()]) for w, b in zip(self.weights, self.biases)])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dxspark.functions.features import feature_vector
 from dxspark.operators import evaluation as ev
 from dxspark.operators.early_stopping import StoppingRules
+from dxspark.operators.halving import halve
 from dxspark.operators.network import Network
 from dxspark.operators.prepare import Prepared, prepare_records
 from dxspark.operators.scaling import Scaler
@@ -330,6 +331,26 @@ def train_run_grid(spark: SparkSession, data_dir: str, configs_per_job: int = 32
     return spark.read.parquet(f"{p.out_dir}/ranking")
 
 
+def halving_run_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the best configured run at a fraction of the grid's cost: all train briefly, and the better half goes on, round by round.
+
+    One row per round and run trained in it.  The winner's model of its best epoch is saved as bundle 0 under ``out_dir``.
+    """
+    p = _prepare(spark, data_dir, "halving", out_dir=out_dir)
+    runs = read_table(spark, data_dir, "train_runs").select("run_id", "hidden_dims", "epochs", "learning_rate", "class_weight", "random_seed").orderBy("run_id").collect()
+    configs = {i: FitConfig(tuple(r["hidden_dims"]), epochs=r["epochs"], learning_rate=r["learning_rate"], class_weight=r["class_weight"], seed=r["random_seed"]) for i, r in enumerate(runs)}
+    data = _rows(spark, p)
+    try:
+        rows, winner = halve(data, configs, f"{p.out_dir}/run")
+    finally:
+        data.release()
+    if winner:
+        _save_result(spark, p, winner, DEFAULT_THRESHOLD)
+    found = [(number, runs[i]["run_id"], *rest) for number, i, *rest in rows]
+    spark.createDataFrame(found, "round int, run_id long, epochs int, best_val_loss double, kept boolean").coalesce(1).write.parquet(f"{p.out_dir}/rounds")
+    return spark.read.parquet(f"{p.out_dir}/rounds")
+
+
 # Reference SQL (DuckDB) over the same tables, used by the tests.
 
 def _prepared_sql(fit_on: str = "all") -> str:
