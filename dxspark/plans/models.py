@@ -370,17 +370,28 @@ def init_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return initialise(runs, width)
 
 
-def initialise(runs: DataFrame, width: int = N_FEATURES, outputs: int = 2) -> DataFrame:
-    def build(frames):
-        for pdf in frames:
-            rows = []
-            for run_id, dims, seed in zip(pdf["run_id"], pdf["hidden_dims"], pdf["random_seed"]):
-                net = he_init([width] + [int(d) for d in dims] + [outputs], int(seed))
-                rows += [(int(run_id), *r) for r in net.rows()]
-            yield pd.DataFrame(rows, columns=["run_id", "layer", "unit", "weights", "bias"])
+#: Parameters of new networks that a task holds at a time, unless a single network has more.
+HELD_PARAMS = 500_000
+
+
+def initial_rows(frames, width: int, outputs: int):
+    """Frames of the units of one new network per run, a bounded number of networks in each."""
+    columns, rows, held = ["run_id", "layer", "unit", "weights", "bias"], [], 0
+    for pdf in frames:
+        for run_id, dims, seed in zip(pdf["run_id"], pdf["hidden_dims"], pdf["random_seed"]):
+            net = he_init([width] + [int(d) for d in dims] + [outputs], int(seed))
+            if rows and held + net.n_params > HELD_PARAMS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+            rows += [(int(run_id), *r) for r in net.rows()]
+            held += net.n_params
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
+
+def initialise(runs: DataFrame, width: int = N_FEATURES, outputs: int = 2) -> DataFrame:
     ship_package(runs.sparkSession)
-    return runs.mapInPandas(build, "run_id long, layer int, unit int, weights array<double>, bias double")
+    return runs.mapInPandas(lambda frames: initial_rows(frames, width, outputs), "run_id long, layer int, unit int, weights array<double>, bias double")
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.

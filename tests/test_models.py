@@ -259,3 +259,12 @@ def test_gradient_sums_match_sql(spark, request, which):
 def test_score_drift_by_site_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(q.score_drift_by_site(spark, d), d, q.SCORE_DRIFT_BY_SITE_SQL)
+
+
+def test_new_networks_leave_a_task_in_small_frames():
+    import pandas as pd
+
+    runs = pd.DataFrame({"run_id": range(300), "hidden_dims": [[64, 32]] * 300, "random_seed": 7})
+    frames = list(q.initial_rows([runs], 30, 2))
+    assert sum(f.run_id.nunique() for f in frames) == 300
+    assert max(sum(map(len, f.weights)) for f in frames) <= q.HELD_PARAMS
