@@ -117,31 +117,52 @@ class Lattice:
                 counts[k] += np.bincount(which, uses[:, k], counts.shape[1])
         return ahead[n]
 
-    def _long(self, word: np.ndarray) -> np.ndarray:
+    def _arcs(self, word: np.ndarray, start: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of the next ``LONG_STEP`` bytes, the pieces that end there: their lengths and numbers."""
+        data = word[max(0, start - self.longest) : start + LONG_STEP]
+        first, found = start - max(0, start - self.longest), []
+        for width in self.widths:
+            at, piece = self._find(tx.raw_windows(data, width))
+            new = at + width > first
+            found.append(np.stack([at[new] + width - first, np.full(new.sum(), width), piece[new]]))
+        end, width, piece = np.concatenate(found, axis=1)
+        order = np.argsort(end, kind="stable")
+        cuts = np.searchsorted(end[order], np.arange(1, len(data) - first + 2))
+        width, piece = width[order], piece[order]
+        return [(width[i:j], piece[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+    def _long(self, word: np.ndarray, seen: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:
         """Log probability of one word of any length in each language, from the last ``longest`` states at a time."""
-        ahead = np.full((self.longest + 1, len(self.end)), -np.inf)  # state j lies at j % (longest + 1)
+        slots, saved = self.longest + 1, []
+        ahead = np.full((slots, len(self.end)), -np.inf)  # state j lies at j % slots
         ahead[0] = 0
         for start in range(0, len(word), LONG_STEP):
-            data = word[max(0, start - self.longest) : start + LONG_STEP]
-            first, found = start - max(0, start - self.longest), []
-            for width in self.widths:
-                at, piece = self._find(tx.raw_windows(data, width))
-                new = at + width > first
-                found.append(np.stack([at[new] + width - first, np.full(new.sum(), width), piece[new]]))
-            end, width, piece = np.concatenate(found, axis=1)
-            order = np.argsort(end, kind="stable")
-            cuts = np.searchsorted(end[order], np.arange(1, len(data) - first + 2))
-            for j in range(len(data) - first):
-                here = order[cuts[j] : cuts[j + 1]]
-                to = start + j + 1
-                ahead[to % len(ahead)] = np.logaddexp.reduce(ahead[(to - width[here]) % len(ahead)] + self.by_piece[piece[here]], axis=0)
-        return ahead[len(word) % len(ahead)]
+            if counts is not None:
+                saved.append((start, ahead.copy()))
+            for to, (width, piece) in enumerate(self._arcs(word, start), start + 1):
+                ahead[to % slots] = np.logaddexp.reduce(ahead[(to - width) % slots] + self.by_piece[piece], axis=0)
+        total = ahead[len(word) % slots].copy()
+        back = np.full(ahead.shape, -np.inf)
+        back[len(word) % slots] = 0
+        for start, before in reversed(saved):
+            # The states of this block again, from those before it; state j lies at j - start + longest.
+            arcs = self._arcs(word, start)
+            states = np.concatenate([before[np.arange(start - self.longest, start + 1) % slots], np.empty((len(arcs), len(total)))])
+            for at, (width, piece) in enumerate(arcs, slots):
+                states[at] = np.logaddexp.reduce(states[at - width] + self.by_piece[piece], axis=0)
+            for at in range(len(states) - 1, self.longest, -1):
+                to, (width, piece) = start + at - self.longest, arcs[at - slots]
+                step = back[to % slots] + self.by_piece[piece]
+                back[to % slots] = -np.inf
+                counts[:, piece] += (np.exp(states[at - width] + step - total) * seen).T
+                back[(to - width) % slots] = np.logaddexp(back[(to - width) % slots], step)
+        return total
 
     def words(self, data: np.ndarray, offsets: np.ndarray, seen: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:
         """Natural log probability of each word in each language.
 
         With ``counts``, adds the expected uses of pieces to it, once for each language that has
-        ``seen`` the word.  Words over ``WHOLE`` bytes teach nothing about pieces and are only scored.
+        ``seen`` the word.
         """
         length = np.diff(offsets)
         out = np.zeros((len(length), len(self.end)))
@@ -150,8 +171,8 @@ class Lattice:
             for k in range(0, len(mine), 10_000):
                 some = mine[k : k + 10_000]
                 out[some] = self._same_length(data[offsets[some][:, None] + np.arange(n)], None if seen is None else seen[some], counts)
-        for w in np.flatnonzero(length > WHOLE) if counts is None else ():
-            out[w] = self._long(data[offsets[w] : offsets[w + 1]])
+        for w in np.flatnonzero(length > WHOLE):
+            out[w] = self._long(data[offsets[w] : offsets[w + 1]], None if seen is None else seen[w], counts)
         return out + self.end - np.log1p(-np.exp(self.end))
 
 

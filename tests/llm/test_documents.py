@@ -252,6 +252,22 @@ def test_lattice_sums_all_segmentations(tokenizers, monkeypatch):
             assert mine[k] == pytest.approx(ahead[-1] + log_p[k, -1] - np.log1p(-np.exp(log_p[k, -1])))
 
 
+def test_long_words_teach_pieces_like_short_ones(tokenizers, monkeypatch):
+    hashes, widths = lattice_lm.read_pieces(f"{tokenizers}/byte_bpe_50k.tiktoken")
+    log_p = np.log(np.random.default_rng(6).dirichlet(np.ones(len(hashes) + 1), 2))
+    words = [b"straightforward" * 20 + b"=" * 50, b"https://example.org/" + b"information" * 30, b"a"]
+    data, at = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+    seen, found = np.array([[True, False], [True, True], [False, True]]), []
+    for whole, step in ((1000, 1 << 16), (48, 1 << 16), (48, 150), (0, 7)):
+        monkeypatch.setattr(lattice_lm, "WHOLE", whole)
+        monkeypatch.setattr(lattice_lm, "LONG_STEP", step)
+        uses = np.zeros(log_p.shape)
+        found.append((lattice_lm.Lattice(hashes, log_p, widths).words(data, at, seen, uses), uses))
+    assert found[0][1].sum() > 50
+    for scores, uses in found[1:]:
+        assert np.allclose(scores, found[0][0]) and np.allclose(uses, found[0][1])
+
+
 def _raw_hash(piece):
     data = np.frombuffer(piece, np.uint8)
     return text.hash_spans(data, np.array([0]), np.array([len(data)]), spread=False)[0]
