@@ -124,9 +124,10 @@ def frequent_runs(rows: DataFrame, least: int, shorter: np.ndarray | None = None
 
     With that bitmap as ``shorter``, the result is one for runs of three words.
     Counting goes by 32 bits of the hashes and stops at ``least``, which sets some bits too many at most.
+    Hashes are passed on in order: the last 16 bits of each, and how many there are for each of the first 16 bits.
     """
-    shares = 1 << max(4, (4 * partitions(rows) - 1).bit_length())  # ranges of hashes that are summed apart
-    shift = np.uint32(32 - (shares.bit_length() - 1))
+    shares = 1 << min(16, max(4, (4 * partitions(rows) - 1).bit_length()))  # ranges of hashes that are summed apart
+    each = (1 << 16) // shares
     shared = rows.sparkSession.sparkContext.broadcast(shorter)
     up_to = min(least, 127)
 
@@ -135,9 +136,11 @@ def frequent_runs(rows: DataFrame, least: int, shorter: np.ndarray | None = None
 
         def flush() -> pa.RecordBatch:
             distinct, _, total = _summed(np.concatenate(keys), np.concatenate(times))
-            cuts = pa.array(np.searchsorted(distinct >> shift, np.arange(shares + 1)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (distinct.view(np.int32), np.minimum(total, up_to).astype(np.int8))]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), *lists], ["share", "keys", "times"])
+            begin = np.searchsorted(distinct, np.arange(1 << 16, dtype=np.uint32) << np.uint32(16))
+            begin = np.append(begin, len(distinct))
+            lists = [_lists(np.arange(shares + 1) * each, np.diff(begin).astype(np.int32))]
+            lists += [_lists(begin[::each], x) for x in (distinct.astype(np.uint16).view(np.int16), np.minimum(total, up_to).astype(np.int8))]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), *lists], ["share", "sizes", "keys", "times"])
 
         for part in batches:
             salt = _salts(part["lang"])
@@ -159,14 +162,16 @@ def frequent_runs(rows: DataFrame, least: int, shorter: np.ndarray | None = None
 
     def mark(found: pa.Table) -> pa.Table:
         flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks]).to_numpy()
-        distinct, _, total = _summed(flat("keys").view(np.uint32), flat("times"))
+        first = np.tile(found["share"][0].as_py() * each + np.arange(each, dtype=np.uint32), found.num_rows)
+        keys = np.repeat(first, flat("sizes")) << np.uint32(16) | flat("keys").view(np.uint16)
+        distinct, _, total = _summed(keys.astype(np.uint32), flat("times"))
         places = np.unique(distinct[total >= up_to] >> np.uint32(32 - BITS)).astype(np.int64)
         first = places[0] >> 3 if len(places) else 0
         bits = np.zeros((places[-1] >> 3) - first + 1 if len(places) else 0, np.uint8)
         np.bitwise_or.at(bits, (places >> 3) - first, np.uint8(1) << (places & 7).astype(np.uint8))
         return pa.table({"first": pa.array([first], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
-    counted = rows.mapInArrow(count, "share long, keys array<int>, times array<byte>")
+    counted = rows.mapInArrow(count, "share long, sizes array<int>, keys array<short>, times array<byte>")
     bitmap = np.zeros(1 << (BITS - 3), np.uint8)
     for part in counted.groupBy("share").applyInArrow(mark, "first long, bits binary").collect():  # 8 MB in all
         some = np.frombuffer(part["bits"], np.uint8)
@@ -199,6 +204,12 @@ def _lists(at: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), values if isinstance(values, pa.Array) else pa.array(values))
 
 
+def _lines(at: np.ndarray, labels: pa.Array) -> pa.Array:
+    """Labels of each automaton as lines of one value, which takes far less room than a list; null if there are none."""
+    lists = _lists(at, labels.cast(pa.binary()))
+    return pc.if_else(pc.equal(pc.list_value_length(lists), 0), pa.scalar(None, pa.binary()), pc.binary_join(lists, pa.scalar(b"\n", pa.binary())))
+
+
 def _automata(arcs: Arcs, langs: list[str], ranges: int) -> pa.RecordBatch:
     """An automaton for each range and language, its arcs in order of their text."""
     rank = np.empty(len(arcs.state), np.int64)
@@ -214,12 +225,12 @@ def _automata(arcs: Arcs, langs: list[str], ranges: int) -> pa.RecordBatch:
     groups = np.unique(group)
     at = np.searchsorted(group, np.append(groups, ranges * len(langs)))
     tail_at = np.searchsorted(under, at)
-    columns = [pa.array(groups // len(langs)), pa.array(langs, pa.string()).take(pa.array(groups % len(langs))), _lists(at, heads.label.cast(pa.binary())), _lists(at, heads.weight)]
-    columns += [_lists(at, np.bincount(under, minlength=len(group)).astype(np.int32)), _lists(tail_at, tails.label.cast(pa.binary())), _lists(tail_at, tails.weight)]
+    columns = [pa.array(groups // len(langs)), pa.array(langs, pa.string()).take(pa.array(groups % len(langs))), _lines(at, heads.label), _lists(at, heads.weight)]
+    columns += [_lists(at, np.bincount(under, minlength=len(group)).astype(np.int32)), _lines(tail_at, tails.label), _lists(tail_at, tails.weight)]
     return pa.RecordBatch.from_arrays(columns, ["range", "lang", "heads", "weights", "fans", "tails", "tail_weights"])
 
 
-AUTOMATON = "range long, lang string, heads array<binary>, weights array<long>, fans array<int>, tails array<binary>, tail_weights array<long>"
+AUTOMATON = "range long, lang string, heads binary, weights array<long>, fans array<int>, tails binary, tail_weights array<long>"
 
 
 def build_automata(rows: DataFrame, shorter: np.ndarray, longer: np.ndarray, ranges: int) -> DataFrame:
@@ -263,7 +274,7 @@ def build_automata(rows: DataFrame, shorter: np.ndarray, longer: np.ndarray, ran
             one, none = np.arange(len(langs) + 1), np.zeros(len(langs) + 1, np.int64)
             empty = pa.array([b""] * len(langs), pa.binary())
             where = pa.array((_salts(pa.array(langs, pa.string())) % np.uint64(ranges)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([where, pa.array(langs, pa.string()), _lists(one, empty), _lists(one, size), _lists(one, np.zeros(len(langs), np.int32)), _lists(none, empty[:0]), _lists(none, size[:0])], ["range", "lang", "heads", "weights", "fans", "tails", "tail_weights"])
+            yield pa.RecordBatch.from_arrays([where, pa.array(langs, pa.string()), _lines(one, empty), _lists(one, size), _lists(one, np.zeros(len(langs), np.int32)), _lines(none, empty[:0]), _lists(none, size[:0])], ["range", "lang", "heads", "weights", "fans", "tails", "tail_weights"])
 
     return rows.mapInArrow(build, AUTOMATON)
 
@@ -276,10 +287,10 @@ def unite_automata(automata: DataFrame, least: int) -> DataFrame:
 
     def unite(found: pa.Table) -> pa.Table:
         flat = lambda name: pa.concat_arrays([c.flatten() for c in found[name].chunks])
-        coded = lambda name: flat(name).cast(pa.large_binary()).dictionary_encode()
+        coded = lambda name: pa.concat_arrays([pc.split_pattern(c.cast(pa.large_binary()), "\n").flatten() for c in found[name].chunks]).dictionary_encode()
         langs = found["lang"].combine_chunks().dictionary_encode()
         heads, tails = coded("heads"), coded("tails")
-        of = np.repeat(langs.indices.to_numpy(), pc.list_value_length(found["heads"]).to_numpy()).astype(np.int64)
+        of = np.repeat(langs.indices.to_numpy(), pc.list_value_length(found["weights"]).to_numpy()).astype(np.int64)
         head, _, weight = _summed(key := of * len(heads.dictionary) + heads.indices.to_numpy(), flat("weights").to_numpy())
         above = np.searchsorted(head, np.repeat(key, flat("fans").to_numpy()))
         width = max(1, len(tails.dictionary))
